@@ -18,9 +18,13 @@ def distinct_estimate(c: Column | str, dtype: DataType | None = None, lg_k: int
 
     Per-task sketches are merged, so no task holds all values of a group; text
     is hashed as its exact bytes. Types the sketch does not take are compared
-    through their text form.
+    through their text form. The sketch skips empty text, so every text value
+    gets the same one-character prefix first: a one-to-one change that keeps
+    empty text as a value of its own.
     """
     col = F.col(c) if isinstance(c, str) else c
     if dtype is not None and not isinstance(dtype, _SKETCHABLE):
         col = col.cast("string")
+    if dtype is None or isinstance(dtype, StringType) or not isinstance(dtype, _SKETCHABLE):
+        col = F.concat(F.lit("#"), col.cast("string"))
     return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)), F.lit(0)).cast("bigint")

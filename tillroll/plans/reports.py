@@ -19,7 +19,7 @@ from tillroll.functions.sketches import distinct_estimate
 from tillroll.operators.joins import bounded_broadcast, sales_with_returns, side_by_side
 from tillroll.plans import contracts as C
 from tillroll.plans.channels import CATALOG, CHANNELS, STORE, WEB, Channel, all_return_lines, all_sales_lines, sales_lines
-from tillroll.plans.silver import silver_frame
+from tillroll.plans.silver import silver_frame, source_rows
 
 MONEY_TOTAL = "decimal(38,2)"
 
@@ -94,7 +94,8 @@ def channel_daily_sales(spark: SparkSession, root: str) -> DataFrame:
     dates = silver_frame(spark, root, C.DATE_DIM).select(
         F.col("d_date_sk").alias("__date_sk"), F.col("d_date").alias("sold_date")
     )
-    joined = daily.join(bounded_broadcast(dates), daily["sold_date_sk"] == F.col("__date_sk"), "left")
+    dates = bounded_broadcast(dates, known_rows=source_rows(spark, root, C.DATE_DIM))
+    joined = daily.join(dates, daily["sold_date_sk"] == F.col("__date_sk"), "left")
     return joined.select("channel", "sold_date_sk", "sold_date", "lines", "quantity", "net_paid", "net_profit")
 
 
@@ -106,7 +107,8 @@ def sales_by_store_state(spark: SparkSession, root: str) -> DataFrame:
         F.sum("ss_net_paid").alias("net_paid"),
     )
     stores = silver_frame(spark, root, C.STORE).select("s_store_sk", "s_state")
-    joined = per_store.join(bounded_broadcast(stores), per_store["ss_store_sk"] == stores["s_store_sk"], "inner")
+    stores = bounded_broadcast(stores, known_rows=source_rows(spark, root, C.STORE))
+    joined = per_store.join(stores, per_store["ss_store_sk"] == stores["s_store_sk"], "inner")
     state = F.upper(F.trim(F.col("s_state")))
     state = F.when(state.isNull() | (state == ""), F.lit("UNKNOWN")).otherwise(state)
     return joined.groupBy(state.alias("state")).agg(
@@ -182,12 +184,10 @@ def sales_by_income_band(spark: SparkSession, root: str) -> DataFrame:
     )
     households = silver_frame(spark, root, C.HOUSEHOLD_DEMOGRAPHICS)
     bands = silver_frame(spark, root, C.INCOME_BAND)
-    with_band = per_household.join(
-        bounded_broadcast(households), per_household["ss_hdemo_sk"] == households["hd_demo_sk"], "left"
-    )
-    with_bounds = with_band.join(
-        bounded_broadcast(bands), with_band["hd_income_band_sk"] == bands["ib_income_band_sk"], "left"
-    )
+    households = bounded_broadcast(households, known_rows=source_rows(spark, root, C.HOUSEHOLD_DEMOGRAPHICS))
+    bands = bounded_broadcast(bands, known_rows=source_rows(spark, root, C.INCOME_BAND))
+    with_band = per_household.join(households, per_household["ss_hdemo_sk"] == households["hd_demo_sk"], "left")
+    with_bounds = with_band.join(bands, with_band["hd_income_band_sk"] == bands["ib_income_band_sk"], "left")
     return with_bounds.groupBy(F.col("hd_income_band_sk").alias("income_band_sk")).agg(
         F.max("ib_lower_bound").alias("lower_bound"),
         F.max("ib_upper_bound").alias("upper_bound"),
@@ -261,7 +261,8 @@ def approx_distinct_customers_by_store_month(spark: SparkSession, root: str) ->
     """Exact lines and a HyperLogLog estimate of distinct customers per store and month."""
     sales = silver_frame(spark, root, C.STORE_SALES).select("ss_store_sk", "ss_sold_date_sk", "ss_customer_sk")
     dates = silver_frame(spark, root, C.DATE_DIM).where(F.col("d_date").isNotNull())
-    joined = sales.join(bounded_broadcast(dates), sales["ss_sold_date_sk"] == dates["d_date_sk"], "inner")
+    dates = bounded_broadcast(dates, known_rows=source_rows(spark, root, C.DATE_DIM))
+    joined = sales.join(dates, sales["ss_sold_date_sk"] == dates["d_date_sk"], "inner")
     return joined.groupBy(
         F.col("ss_store_sk").alias("store_sk"), F.trunc("d_date", "month").alias("month")
     ).agg(

@@ -23,6 +23,16 @@ def silver_frame(spark: SparkSession, root: str, contract: TableContract) -> Dat
     return standardize(read_table(spark, root, contract.source), contract)
 
 
+def source_rows(spark: SparkSession, root: str, contract: TableContract) -> int:
+    """Rows of the raw table a contract reads: an upper bound on its silver rows.
+
+    Standardization only drops rows, so this bounds the silver table (and any
+    deduplicated view of it) before it is computed. A Parquet count is answered
+    from file footers without reading any column.
+    """
+    return read_table(spark, root, contract.source).count()
+
+
 def read_written(spark: SparkSession, path: str, contract: TableContract, audit: LoadAudit) -> DataFrame:
     """The table a load wrote, or an empty frame of its schema when the load was skipped."""
     if audit.skipped:
