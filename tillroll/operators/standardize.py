@@ -9,6 +9,7 @@ runs it as a job whose audit counts come from the write's own pass, through
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import asdict, dataclass
 from functools import reduce
 
@@ -151,9 +152,47 @@ def apply_rules(filled: DataFrame, contract: TableContract) -> DataFrame:
     return kept
 
 
+def require_raw_keys(raw: DataFrame, contract: TableContract) -> tuple[DataFrame, list[str]]:
+    """Drop rows missing a required text key, tested on the raw column so the test reaches the scan.
+
+    A key is copied as text, so it is NULL exactly when its raw column is.
+    Returns the filtered rows and the required columns still to test after parsing.
+    """
+    specs = {s.name: s for s in contract.columns}
+    available = set(raw.columns)
+    early, late = [], []
+    for name in contract.required:
+        spec = specs[name]
+        if spec.kind in (KEY, TEXT):
+            early.append(F.col(_resolve(spec, available, contract.table)[0]).isNotNull())
+        else:
+            late.append(name)
+    present = raw if not early else raw.where(reduce(lambda a, b: a & b, early))
+    return present, late
+
+
+def parsed_once(df: DataFrame, contract: TableContract) -> DataFrame:
+    """Count the parsed rows in an observed metric before the value rules.
+
+    Catalyst would otherwise copy every parse expression into the filter above
+    the projection, parsing each value twice; an observation point keeps the
+    rules reading the parsed columns.
+    """
+    return df.observe(f"parsed_{contract.table}_{uuid.uuid4().hex[:8]}", F.count(F.lit(1)).alias("rows"))
+
+
 def standardize(raw: DataFrame, contract: TableContract) -> DataFrame:
-    """Raw rows to silver rows: parse, zero-fill, value rules, required keys, dedup."""
-    return apply_rules(fill_zero(typed(raw, contract), contract.fill_zero), contract)
+    """Raw rows to silver rows: required keys, parse, zero-fill, value rules, dedup."""
+    present, late_keys = require_raw_keys(raw, contract)
+    filled = fill_zero(typed(present, contract), contract.fill_zero)
+    rule = value_rule(contract)
+    late = keys_present(contract.with_changes(required=tuple(late_keys)))
+    conditions = [c for c in (rule, late) if c is not None]
+    if conditions:
+        filled = parsed_once(filled, contract).where(reduce(lambda a, b: a & b, conditions))
+    if contract.dedup_keys:
+        filled = dedup_first(filled, list(contract.dedup_keys))
+    return filled
 
 
 @dataclass(frozen=True)

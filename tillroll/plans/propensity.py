@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from tillroll.operators.joins import bounded_broadcast
 from tillroll.plans import contracts as C
 from tillroll.plans.reports import latest_customers
-from tillroll.plans.silver import silver_frame, source_rows
+from tillroll.plans.silver import silver_frame
+from tillroll.sources.tables import row_counts
 from tillroll.streaming.windowed import sale_time
 from tillroll.workspace import run_dir
 
@@ -105,6 +106,11 @@ def fit_and_score(lines: DataFrame, model_path: str | None = None) -> DataFrame:
     )
 
 
+def _bounds(spark: SparkSession, root: str) -> dict:
+    counts = row_counts(spark, root, [C.ITEM.source, C.CUSTOMER.source])
+    return {"item_rows": counts[C.ITEM.source], "customer_rows": counts[C.CUSTOMER.source]}
+
+
 def return_propensity_model(spark: SparkSession, root: str) -> DataFrame:
     """Train on matched store returns and score every store sales line; the model is saved beside."""
     lines = labeled_lines(
@@ -112,8 +118,7 @@ def return_propensity_model(spark: SparkSession, root: str) -> DataFrame:
         silver_frame(spark, root, C.STORE_RETURNS),
         silver_frame(spark, root, C.ITEM_WITH_CURRENT),
         latest_customers(silver_frame(spark, root, C.CUSTOMER)),
-        item_rows=source_rows(spark, root, C.ITEM),
-        customer_rows=source_rows(spark, root, C.CUSTOMER),
+        **_bounds(spark, root),
     )
     base = run_dir(spark, "return_propensity_model")
     lines.write.parquet(f"{base}/lines")

@@ -20,6 +20,8 @@ from tillroll.operators.joins import bounded_broadcast, sales_with_returns, side
 from tillroll.plans import contracts as C
 from tillroll.plans.channels import CATALOG, CHANNELS, STORE, WEB, Channel, all_return_lines, all_sales_lines, sales_lines
 from tillroll.plans.silver import silver_frame, source_rows
+from tillroll.sources.tables import row_counts
+from tillroll.workspace import run_dir
 
 MONEY_TOTAL = "decimal(38,2)"
 
@@ -184,8 +186,9 @@ def sales_by_income_band(spark: SparkSession, root: str) -> DataFrame:
     )
     households = silver_frame(spark, root, C.HOUSEHOLD_DEMOGRAPHICS)
     bands = silver_frame(spark, root, C.INCOME_BAND)
-    households = bounded_broadcast(households, known_rows=source_rows(spark, root, C.HOUSEHOLD_DEMOGRAPHICS))
-    bands = bounded_broadcast(bands, known_rows=source_rows(spark, root, C.INCOME_BAND))
+    counts = row_counts(spark, root, [C.HOUSEHOLD_DEMOGRAPHICS.source, C.INCOME_BAND.source])
+    households = bounded_broadcast(households, known_rows=counts[C.HOUSEHOLD_DEMOGRAPHICS.source])
+    bands = bounded_broadcast(bands, known_rows=counts[C.INCOME_BAND.source])
     with_band = per_household.join(households, per_household["ss_hdemo_sk"] == households["hd_demo_sk"], "left")
     with_bounds = with_band.join(bands, with_band["hd_income_band_sk"] == bands["ib_income_band_sk"], "left")
     return with_bounds.groupBy(F.col("hd_income_band_sk").alias("income_band_sk")).agg(
@@ -308,29 +311,33 @@ def heavy_hitter_items(spark: SparkSession, root: str, share: float = 0.01) -> D
 def frequent_item_pairs(spark: SparkSession, root: str, min_share: float = 0.002, min_baskets: int = 2) -> DataFrame:
     """Pairs of items bought together in at least max(min_baskets, ceil(min_share * baskets)) baskets.
 
-    A-priori pruning: a pair can only be frequent when both its items are, so
-    pairs are formed only between frequent items within one basket. The
-    frequent items number at most (basket lines / threshold), which bounds the
-    broadcast that filters the basket lines.
+    The distinct (store, ticket, item) lines are written once to the shared
+    folder, so the parse and the deduplicating shuffle run once for the three
+    passes below. A-priori pruning: a pair can only be frequent when both its
+    items are, so pairs are formed only between frequent items of one basket.
+    Every frequent item fills at least ``threshold`` basket lines, so there are
+    at most lines / threshold of them: a proven bound for their broadcast.
     """
     lines = silver_frame(spark, root, C.STORE_SALES).where(F.col("ss_ticket_number").isNotNull())
-    basket_items = lines.select(
+    path = f"{run_dir(spark, 'frequent_item_pairs')}/basket_items"
+    lines.select(
         F.col("ss_store_sk").alias("store_sk"), F.col("ss_ticket_number").alias("ticket"),
         F.col("ss_item_sk").alias("item"),
-    ).distinct()
-    n_baskets = basket_items.select("store_sk", "ticket").distinct().count()
+    ).distinct().write.parquet(path)
+    basket_items = spark.read.parquet(path)
+    stats = basket_items.agg(
+        F.countDistinct("store_sk", "ticket").alias("baskets"), F.count(F.lit(1)).alias("lines")
+    ).first()
+    n_baskets, n_lines = stats["baskets"], stats["lines"]
     threshold = max(min_baskets, math.ceil(Decimal(str(min_share)) * n_baskets))
     item_baskets = basket_items.groupBy("item").agg(F.count(F.lit(1)).alias("item_baskets"))
-    frequent = item_baskets.where(F.col("item_baskets") >= threshold)
-    frequent = bounded_broadcast(frequent)
+    frequent = bounded_broadcast(item_baskets.where(F.col("item_baskets") >= threshold), known_rows=n_lines // threshold)
     candidates = basket_items.join(frequent.select("item"), "item", "left_semi").withColumn("item_no", key_number("item"))
     a = candidates.select("store_sk", "ticket", F.col("item").alias("item_a"), F.col("item_no").alias("no_a"))
     b = candidates.select("store_sk", "ticket", F.col("item").alias("item_b"), F.col("item_no").alias("no_b"))
     pairs = a.join(b, ["store_sk", "ticket"]).where(F.col("no_a") < F.col("no_b"))
     counted = pairs.groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("baskets")).where(F.col("baskets") >= threshold)
-    with_support = counted.join(
-        frequent.select(F.col("item").alias("item_a"), "item_baskets"), "item_a", "inner"
-    )
+    with_support = counted.join(frequent.select(F.col("item").alias("item_a"), "item_baskets"), "item_a", "inner")
     return with_support.select(
         "item_a", "item_b", "baskets",
         (F.col("baskets") / F.lit(max(n_baskets, 1))).cast("double").alias("support"),

@@ -2,7 +2,16 @@
 
 from __future__ import annotations
 
+from threading import Lock
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+# Schemas of raw tables already read, by path. Raw extracts are immutable once
+# delivered, so later reads pass the schema and skip Spark's footer-reading job.
+_SCHEMAS: dict[str, StructType] = {}
+_LOCK = Lock()
 
 
 def table_path(root: str, name: str) -> str:
@@ -12,4 +21,23 @@ def table_path(root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one raw table with all its columns; Catalyst prunes what a query does not use."""
-    return spark.read.parquet(table_path(root, name))
+    path = table_path(root, name)
+    with _LOCK:
+        schema = _SCHEMAS.get(path)
+    if schema is not None:
+        return spark.read.schema(schema).parquet(path)
+    df = spark.read.parquet(path)
+    with _LOCK:
+        _SCHEMAS[path] = df.schema
+    return df
+
+
+def row_counts(spark: SparkSession, root: str, names: list[str]) -> dict[str, int]:
+    """Row counts of several raw tables in one job; Parquet answers them from file footers."""
+    names = list(dict.fromkeys(names))
+    frames = [read_table(spark, root, n).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("t"), "rows")
+              for n in names]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return {r.t: r.rows for r in out.collect()}

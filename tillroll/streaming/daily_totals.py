@@ -16,7 +16,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -48,11 +47,16 @@ def running_totals(lines: DataFrame) -> DataFrame:
     )
 
 
+COMMITS_SCHEMA = "batch_id bigint"
+
+
+def ensure_commit_log(spark: SparkSession, table: str) -> None:
+    """Create the commit log if it is missing; appending no rows leaves an existing log unchanged."""
+    spark.createDataFrame([], COMMITS_SCHEMA).write.mode("append").parquet(f"{table}/commits")
+
+
 def _last_commit(spark: SparkSession, table: str, before: int | None = None) -> int | None:
-    try:
-        commits = spark.read.parquet(f"{table}/commits")
-    except AnalysisException:
-        return None
+    commits = spark.read.schema(COMMITS_SCHEMA).parquet(f"{table}/commits")
     if before is not None:
         commits = commits.where(F.col("batch_id") < before)
     return commits.agg(F.max("batch_id")).first()[0]
@@ -60,6 +64,7 @@ def _last_commit(spark: SparkSession, table: str, before: int | None = None) ->
 
 def read_totals(spark: SparkSession, table: str) -> DataFrame:
     """The result table as of its last committed batch (empty before the first)."""
+    ensure_commit_log(spark, table)
     last = _last_commit(spark, table)
     if last is None:
         return spark.createDataFrame([], TOTALS_SCHEMA)
@@ -79,7 +84,7 @@ def upsert_into(table: str):
         updates = changed.select("channel", "sold_date_sk", "lines", "quantity", "net_paid")
         merged = current.join(updates.select(*KEYS), KEYS, "left_anti").unionByName(updates)
         merged.write.mode("overwrite").parquet(f"{table}/versions/v={batch_id}")
-        spark.createDataFrame([(batch_id,)], "batch_id bigint").write.mode("append").parquet(f"{table}/commits")
+        spark.createDataFrame([(batch_id,)], COMMITS_SCHEMA).write.mode("append").parquet(f"{table}/commits")
 
     return upsert
 
@@ -93,6 +98,7 @@ def start_daily_totals(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the totals stream; ``sources`` maps a channel name to (folder, raw schema, file glob)."""
+    ensure_commit_log(spark, table)
     frames = []
     for channel in CHANNELS:
         if channel.name in sources:
