@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.sketches import distinct_estimate
+from tillroll.functions.sketches import DEFAULT_LG_K
 from tillroll.operators.cleansing import fill_mean
 from tillroll.operators.standardize import apply_rules, standardize_to_parquet, typed, with_reject_reason
 from tillroll.plans import contracts as C
@@ -121,31 +121,46 @@ def fact_duplicate_rows(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------ profile
 
-def profile(table_name: str, df: DataFrame) -> DataFrame:
-    """Per column: the table's rows, the column's NULLs and an estimate of its distinct values.
+def profile_cells(table_name: str, df: DataFrame) -> DataFrame:
+    """Every value of ``df`` as one (table, column, text) cell, NULL kept as NULL.
 
-    One pass per table: a single global aggregate with a count, a NULL count and
-    a HyperLogLog sketch per column, unpivoted into one row per column.
+    The text is prefixed with one fixed character: a one-to-one change that
+    lets the distinct sketch count empty text, which it would otherwise skip.
     """
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    for i, field in enumerate(df.schema.fields):
-        aggs.append(F.count(F.when(F.col(field.name).isNull(), 1)).alias(f"__n{i}"))
-        aggs.append(distinct_estimate(field.name, field.dataType).alias(f"__d{i}"))
-    one = df.agg(*aggs)
-    per_column = F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"__n{i}").alias("nulls"), F.col(f"__d{i}").alias("distinct_estimate"))
-        for i, c in enumerate(df.columns)
-    ])).alias("p")
-    return one.select(F.col("__rows").alias("rows"), per_column).select(
-        F.lit(table_name).alias("table_name"), "p.column_name", "rows",
-        F.col("p.nulls").cast("bigint").alias("nulls"),
-        F.col("p.distinct_estimate").cast("bigint").alias("distinct_estimate"),
+    text = df.select(*[F.concat(F.lit("#"), F.col(c).cast("string")).alias(c) for c in df.columns])
+    cells = text.unpivot([], df.columns, "column_name", "value")
+    return cells.select(F.lit(table_name).alias("table_name"), "column_name", "value")
+
+
+def profile(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
+    """Per table and column: the table's rows, the column's NULLs and an estimate of its distinct values.
+
+    All tables' cells go through one grouping by (table, column): each task
+    keeps one count and one mergeable HLL sketch per column it sees, so the
+    shuffle carries a few sketches per task, never the values. A table with no
+    rows still reports each of its columns, with zeros.
+    """
+    cells = None
+    for name, df in tables.items():
+        part = profile_cells(name, df)
+        cells = part if cells is None else cells.unionByName(part)
+    stats = cells.groupBy("table_name", "column_name").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(F.col("value").isNull(), 1)).alias("nulls"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("value", DEFAULT_LG_K)), F.lit(0)).alias("distinct_estimate"),
+    )
+    columns = spark.createDataFrame([(t, c) for t, df in tables.items() for c in df.columns],
+                                    "table_name string, column_name string")
+    out = F.broadcast(columns).join(stats, ["table_name", "column_name"], "left")
+    return out.select(
+        "table_name", "column_name",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("rows", "nulls", "distinct_estimate")],
     )
 
 
 def table_profile(spark: SparkSession, root: str) -> DataFrame:
     """Rows, NULLs and estimated distinct values of every column of every raw table."""
-    return _union_all([profile(t, read_table(spark, root, t)) for t in C.SOURCE_TABLES])
+    return profile(spark, {t: read_table(spark, root, t) for t in C.SOURCE_TABLES})
 
 
 # ------------------------------------------------------------ rejects and fills
