@@ -103,3 +103,19 @@ def test_gold_keeps_one_row_per_fact_row(spark, data_dir):
         g = gold.agg(*[F.sum(c) for c in contract.fill_zero]).first()
         f = fact.agg(*[F.sum(c) for c in contract.fill_zero]).first()
         assert tuple(g) == tuple(f)
+
+
+def test_full_delivery_of_21_tables_lands_and_standardizes(spark, tmp_path):
+    # Made-up one-row tables for the nine text dimensions, plus a row without a key.
+    root = str(tmp_path / "raw")
+    for source in C.ALL_SOURCE_TABLES[len(C.SOURCE_TABLES):]:
+        contract = C.CONTRACT_FOR_SOURCE[source]
+        rows = [tuple(["1"] + [f"{c}-1" for c in contract.column_names[1:]]), tuple([None] * len(contract.columns))]
+        spark.createDataFrame(rows, ", ".join(f"{c} string" for c in contract.column_names)).write.parquet(
+            f"{root}/{source}.parquet")
+    target = str(tmp_path / "out")
+    extra = list(C.ALL_SOURCE_TABLES[len(C.SOURCE_TABLES):])
+    landed = layers.land_layer(spark, root, target, tables=extra)
+    assert [x.rows for x in landed] == [2] * len(extra)
+    audits = layers.silver_layer(spark, target, tables=extra)
+    assert [(a.rows_read, a.rows_dropped, a.rows_written) for a in audits] == [(2, 1, 1)] * len(extra)

@@ -249,6 +249,11 @@ SOURCE_TABLES = (
     "store_sales", "store_returns", "web_sales", "web_returns", "catalog_sales", "catalog_returns",
     "customer_dim", "item", "date_dim", "store", "household_demographics", "income_band",
 )
+# The full delivery of 21 tables, for extracts that include the nine text dimensions.
+ALL_SOURCE_TABLES = SOURCE_TABLES + (
+    "customer_address", "customer_demographics", "call_center", "catalog_page", "reason", "ship_mode",
+    "warehouse", "web_page", "web_site",
+)
 CONTRACT_FOR_SOURCE = {
     "store_sales": STORE_SALES,
     "store_returns": STORE_RETURNS,
@@ -262,4 +267,6 @@ CONTRACT_FOR_SOURCE = {
     "store": STORE,
     "household_demographics": HOUSEHOLD_DEMOGRAPHICS,
     "income_band": INCOME_BAND,
+    **{c.source: c for c in (CUSTOMER_ADDRESS, CUSTOMER_DEMOGRAPHICS, CALL_CENTER, CATALOG_PAGE, REASON, SHIP_MODE,
+                             WAREHOUSE, WEB_PAGE, WEB_SITE)},
 }

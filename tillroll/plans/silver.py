@@ -47,6 +47,11 @@ def run_silver_job(spark: SparkSession, raw: DataFrame, contract: TableContract,
     return read_written(spark, path, contract, audit)
 
 
+def silver_table(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """Run the silver job of any of the 21 tables by its silver name, e.g. ``"call_center"``."""
+    return _job(spark, root, C.ALL_CONTRACTS[table])
+
+
 def _job(spark: SparkSession, root: str, contract: TableContract) -> DataFrame:
     return run_silver_job(spark, read_table(spark, root, contract.source), contract)
 
