@@ -94,12 +94,15 @@ def propensity_pipeline(reg_param: float = 0.01) -> Pipeline:
     return Pipeline(stages=[indexer, encoder, assembler, scaler, model])
 
 
-def fit_and_score(lines: DataFrame, model_path: str | None = None) -> DataFrame:
-    """Fit on the training split, save the model when a path is given, and score every line."""
-    model: PipelineModel = propensity_pipeline().fit(lines.where(F.col("split") == "train"))
-    if model_path:
-        model.write().overwrite().save(model_path)
-    scored = model.transform(lines)
+def fit_and_score(lines: DataFrame, model_path: str) -> DataFrame:
+    """Fit on the training split, save the model to ``model_path``, and score every line with it.
+
+    Scoring uses the saved model as loaded back, the same one later runs would
+    use; it carries no training summary, which would tie the scoring tasks to
+    the session that fitted it.
+    """
+    propensity_pipeline().fit(lines.where(F.col("split") == "train")).write().overwrite().save(model_path)
+    scored = PipelineModel.load(model_path).transform(lines)
     return scored.select(
         "ticket_number", "item_sk", F.col("label").cast("int").alias("returned"), "split",
         vector_to_array(F.col("probability"))[1].alias("return_probability"),
