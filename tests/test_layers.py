@@ -119,3 +119,11 @@ def test_full_delivery_of_21_tables_lands_and_standardizes(spark, tmp_path):
     assert [x.rows for x in landed] == [2] * len(extra)
     audits = layers.silver_layer(spark, target, tables=extra)
     assert [(a.rows_read, a.rows_dropped, a.rows_written) for a in audits] == [(2, 1, 1)] * len(extra)
+
+
+def test_capped_tables_are_written_as_at_most_three_files(spark, data_dir):
+    from tillroll.plans import silver
+
+    df = silver.silver_catalog_sales(spark, os.path.join(data_dir, "sf0.01"))
+    files = {f for f in df.inputFiles()}
+    assert 1 <= len(files) <= 3

@@ -223,13 +223,27 @@ def observed_write(
     transform,
     path: str,
     max_files: int | None = None,
+    count_input_separately: bool = False,
 ) -> tuple[int, int]:
-    """Write ``transform(source)`` as Parquet and count input and output rows in the same pass."""
+    """Write ``transform(source)`` as Parquet and count input and output rows.
+
+    Both counts come from the write's own pass. When the transform shuffles,
+    the input count would sit in a map stage, which a lost executor can make
+    Spark run again and count twice; ``count_input_separately`` then takes it
+    from its own count action instead, exact under retries.
+    """
     seen_in, seen_out = Observation("rows_in"), Observation("rows_out")
-    counted = source.observe(seen_in, F.count(F.lit(1)).alias("n"))
-    result = transform(counted).observe(seen_out, F.count(F.lit(1)).alias("n"))
-    write_parquet(result, path, max_files=max_files)
-    return int(seen_in.get["n"]), int(seen_out.get["n"])
+    counted = source if count_input_separately else source.observe(seen_in, F.count(F.lit(1)).alias("n"))
+    result = transform(counted)
+    if max_files is not None:
+        result = result.repartition(max_files)
+    # Counted after any repartition, in the stage that writes, so each row counts once.
+    result = result.observe(seen_out, F.count(F.lit(1)).alias("n"))
+    rows_in = source.count() if count_input_separately else None
+    write_parquet(result, path)
+    if rows_in is None:
+        rows_in = int(seen_in.get["n"])
+    return rows_in, int(seen_out.get["n"])
 
 
 def standardize_to_parquet(
@@ -246,5 +260,8 @@ def standardize_to_parquet(
     name = table_name or contract.table
     if raw.isEmpty():
         return LoadAudit(name, 0, 0, 0, True)
-    rows_in, rows_out = observed_write(raw, lambda df: standardize(df, contract), path, contract.max_files)
+    rows_in, rows_out = observed_write(
+        raw, lambda df: standardize(df, contract), path, contract.max_files,
+        count_input_separately=bool(contract.dedup_keys or contract.max_files),
+    )
     return LoadAudit(name, rows_in, rows_in - rows_out, rows_out, False)
