@@ -2,7 +2,7 @@
 
 Each ``<query>.sql`` file beside this module states, independently of the
 Spark code, what one query returns. A statement may name the silver tables
-(``silver_store_sales`` and so on) as if they existed; :func:`reference_sql`
+(``silver_store_sales`` and so on) and ``customer_latest`` as if they existed; :func:`reference_sql`
 defines each one it uses from its own file, as a common table expression over
 the raw tables.
 """
@@ -12,7 +12,8 @@ from __future__ import annotations
 import re
 from importlib import resources
 
-_NAME = re.compile(r"\bsilver_[a-z_]+\b")
+# Names a statement may use as if they were tables: silver tables and the latest customer rows.
+_NAME = re.compile(r"\b(?:silver_[a-z_]+|customer_latest)\b")
 
 
 def _read(name: str) -> str:
