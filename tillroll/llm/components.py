@@ -1,0 +1,32 @@
+"""Connected components of a graph that is itself a distributed table."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillroll.llm.tables import stored
+
+
+def components(edges: DataFrame) -> DataFrame:
+    """``node, root`` for each node of ``edges`` (``a``, ``b``) that is not its component's smallest: that is its root.
+
+    Alternates two steps until nothing changes: every node hands its smallest
+    neighbour first to its larger, then to its smaller neighbours. The number of
+    rounds grows with the logarithm of the component, and edges never multiply.
+    """
+    links = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    links = stored(links, "links")
+    before = None
+    while True:
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
+        larger = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        larger = stored(larger, "links")
+        least = larger.groupBy("a").agg(F.min("b").alias("m"))
+        smaller = larger.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        links = stored(smaller.unionByName(least.withColumnRenamed("m", "b")).distinct(), "links")
+        state = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
+        if state == before:
+            return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
+        before = state
