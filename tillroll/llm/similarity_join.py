@@ -15,7 +15,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import components
@@ -101,24 +101,46 @@ def _class_of(hashes: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(hashes.tobytes()) - (1 << 63)
 
 
-def _sets(docs: DataFrame, words: int, near: int) -> DataFrame:
-    """Per row: ``doc_id``, set size, class (equal sets are one class) and part keys."""
+def _sets(docs: DataFrame, words: int) -> DataFrame:
+    """Per row: ``doc_id``, set size and class; equal sets are one class."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            rows = []
-            for text in batch.column("text").to_pylist():
-                found = shingles(text, words)
-                rows.append((len(found), _class_of(found), part_keys(found, near).view(np.int64)))
-            sizes, classes, keys = zip(*rows) if rows else ((), (), ())
+            sets = [shingles(text, words) for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(classes, pa.int64()),
-                 pa.array(keys, pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "class", "keys"],
+                [
+                    batch.column("doc_id"),
+                    pa.array([len(s) for s in sets], pa.int64()),
+                    pa.array([_class_of(s) for s in sets], pa.int64()),
+                ],
+                ["doc_id", "n_shingles", "class"],
             )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return keyed_text(docs).mapInArrow(run, f"doc_id {kind}, n_shingles bigint, class bigint, keys array<bigint>")
+    return keyed_text(docs).mapInArrow(run, f"doc_id {kind}, n_shingles bigint, class bigint")
+
+
+def _part_keys(docs: DataFrame, words: int, near: int) -> DataFrame:
+    """``key, doc_id`` for each part of each set; of equal sets, each task gives one."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
+        for batch in slices(batches):
+            found = []
+            for text in batch.column("text").to_pylist():
+                hashes = shingles(text, words)
+                again = (known := _class_of(hashes)) in seen
+                seen.add(known)
+                found.append(part_keys(hashes[:0] if again else hashes, near))
+            if found:
+                at = np.repeat(np.arange(len(found)), [len(keys) for keys in found])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(found).view(np.int64)), batch.column("doc_id").take(pa.array(at))],
+                    ["key", "doc_id"],
+                )
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return keyed_text(docs.where("doc_id is not null")).mapInArrow(run, f"key bigint, doc_id {kind}")
 
 
 def _product(classes: np.ndarray, sets: list[np.ndarray], probes: np.ndarray, near: int) -> list[tuple[int, int]]:
@@ -160,30 +182,34 @@ def _linked(cells: DataFrame, near: int) -> DataFrame:
     return cells.groupBy("family", "block", "part").applyInArrow(run, "a bigint, b bigint")
 
 
-def _texts_of(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
-    """The shingles of one text of each wanted class: ``family, class, n, set``."""
+def _cells(docs: DataFrame, placed: DataFrame, words: int) -> DataFrame:
+    """The sets of ``placed`` classes, each repeated for all its ``cells`` (block and part)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             sets = [shingles(text, words) for text in batch.column("text").to_pylist()]
             same = [_class_of(s) == c for s, c in zip(sets, batch.column("class").to_pylist())]
+            columns = ["family", "class", "probe", "cells"]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("family"), batch.column("class"), pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array([s.tobytes() for s in sets], pa.binary())],
-                ["family", "class", "n", "set"],
+                [*map(batch.column, columns), pa.array([s.tobytes() for s in sets], pa.binary())], [*columns, "set"]
             ).filter(pa.array(same, pa.bool_()))
 
-    texts = keyed_text(docs).join(wanted, "doc_id")
-    found = texts.select("family", "class", "text").mapInArrow(run, "family bigint, class bigint, n bigint, set binary")
-    return found.dropDuplicates(["class"])
+    schema = "family bigint, class bigint, probe boolean, cells array<struct<block:bigint,part:bigint>>, set binary"
+    texts = keyed_text(docs).join(placed, "doc_id").select("family", "class", "probe", "cells", "text")
+    found = texts.mapInArrow(run, schema)
+    return found.select("family", "class", "probe", "set", F.inline("cells"))
+
+
+def _share(blocks: str, salt: int) -> Column:
+    return F.pmod(F.xxhash64("class", F.lit(salt)), F.col(blocks))
 
 
-def _spread(blocks: str) -> Column:
-    return F.pmod(F.xxhash64("class"), F.col(blocks)).alias("block")
+def _cell(block: Column, part: Column) -> Column:
+    return F.struct(block.cast("bigint").alias("block"), part.cast("bigint").alias("part"))
 
 
-def _all(blocks: str) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(blocks) - 1))
+def _each(blocks: str) -> Column:
+    return F.sequence(F.lit(0).cast("bigint"), F.col(blocks) - 1)
 
 
 def _blocks_of(size: Column) -> Column:
@@ -192,55 +218,46 @@ def _blocks_of(size: Column) -> Column:
 
 def links(docs: DataFrame, sets: DataFrame, words: int, near: int) -> DataFrame:
     """Links ``a, b`` between classes, enough to connect all that the similarity links."""
-    keys = sets.where("n_shingles > 0").select("class", F.explode("keys").alias("key"))
-    shared = keys.groupBy("key").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least < most")
-    together = keys.join(shared.select("key", "least"), "key").where("class <> least")
-    # Classes that blocks connect, directly or not, are a family; links never leave it.
-    family = components(together.select(F.col("class").alias("a"), F.col("least").alias("b")).distinct())
-    member = family.select(F.col("node").alias("class"), F.col("root").alias("family")).unionByName(
-        family.select(F.col("root").alias("class"), F.col("root").alias("family")).distinct()
+    same_key = Window.partitionBy("key").orderBy("doc_id")
+    together = _part_keys(docs, words, near).select(F.col("doc_id").alias("a"), F.lag("doc_id").over(same_key).alias("b"))
+    # Texts that common parts connect, directly or not, are a family; links never leave it.
+    root = components(together.where("a <> b").distinct())
+    family = root.select(F.col("node").alias("doc_id"), F.xxhash64("root").alias("family")).unionByName(
+        root.select(F.col("root").alias("doc_id"), F.xxhash64("root").alias("family")).distinct()
     )
-    first = sets.groupBy("class").agg(F.min("doc_id").alias("doc_id"))
-    known = stored(_texts_of(docs, member.join(first, "class"), words), "shingles")
-    sizes = known.groupBy("family").agg(F.count("*").alias("members"), _blocks_of(F.sum("n")).alias("blocks"))
-    placed = known.join(sizes, "family")
+    first = sets.groupBy("class").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n"))
+    member = sets.where("n_shingles > 0").join(family, "doc_id").groupBy("class").agg(F.min("family").alias("family"))
+    member = stored(member.join(first, "class"), "families")
+    sizes = member.groupBy("family").agg(F.count("*").alias("members"), _blocks_of(F.sum("n")).alias("blocks"))
+    member = member.join(sizes.where("members > 1"), "family")
     # A few sets go to every block of their family and so connect the blocks' large components.
-    bridge = (F.col("blocks") > 1) & (F.pmod(F.xxhash64("class", F.lit(1)), F.col("members")) < _BRIDGES)
-    cells = placed.where(~bridge).select("family", "class", "set", _spread("blocks")).unionByName(
-        placed.where(bridge).select("family", "class", "set", _all("blocks").alias("block"))
+    own = F.when(_share("members", 1) < _BRIDGES, _each("blocks")).otherwise(F.array(_share("blocks", 0)))
+    cells = F.transform(own, lambda block: _cell(block, F.lit(0)))
+    inside = stored(
+        _linked(_cells(docs, member.withColumns({"cells": cells, "probe": F.lit(True)}), words), near), "links"
     )
-    inside = stored(_linked(cells.withColumns({"part": F.lit(0), "probe": F.lit(True)}), near), "links")
-    large = sizes.where("blocks > 1")
+    large = member.where("blocks > 1")
     if large.isEmpty():
         return inside
     # Between the blocks, only sets outside the family's largest component can add links.
     root = components(inside).withColumnRenamed("node", "class")
-    rooted = placed.where("blocks > 1").join(root, "class", "left").withColumn("root", F.coalesce("root", "class"))
+    rooted = large.join(root, "class", "left").withColumn("root", F.coalesce("root", "class"))
     counts = rooted.groupBy("family", "root").count()
     largest = counts.groupBy("family").agg(F.max_by("root", F.struct("count", "root")).alias("largest"))
     rooted = stored(rooted.join(largest, "family").withColumn("probe", F.col("root") != F.col("largest")), "rooted")
-    probes = rooted.where("probe")
-    parts = probes.groupBy("family").agg(_blocks_of(F.sum("n")).alias("parts"))
-    part = F.pmod(F.xxhash64("class", F.lit(2)), F.col("parts")).alias("part")
-    cells = (
-        rooted.where("not probe").join(parts, "family")
-        .select("family", "class", "set", "probe", _spread("blocks"), _all("parts").alias("part"))
-        .unionByName(
-            probes.join(parts, "family").select("family", "class", "set", "probe", _all("blocks").alias("block"), part)
-        )
-        .unionByName(_between_probes(probes.join(parts, "family"), part))
-    )
-    return inside.unionByName(_linked(cells, near))
-
-
-def _between_probes(probes: DataFrame, part: Column) -> DataFrame:
-    """Cells in which the probes of each part meet those of every other part, numbered below 0."""
-    several = probes.where("parts > 1").select("family", "class", "set", "probe", "parts", part)
-    other = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)).alias("other")
-    return several.select("*", other).where("part <> other").select(
-        "family", "class", "set", "probe",
-        (-1 - F.least("part", "other")).alias("block"), F.greatest("part", "other").alias("part"),
-    )
+    parts = rooted.where("probe").groupBy("family").agg(_blocks_of(F.sum("n")).alias("parts"))
+    part = _share("parts", 2)
+    others = F.filter(_each("parts"), lambda other: other != part)
+    cells = F.when(
+        F.col("probe"),
+        F.concat(
+            F.transform(_each("blocks"), lambda block: _cell(block, part)),
+            # Probes of different parts meet in cells of their own, numbered below 0.
+            F.transform(others, lambda other: _cell(-1 - F.least(other, part), F.greatest(other, part))),
+        ),
+    ).otherwise(F.transform(_each("parts"), lambda other: _cell(_share("blocks", 0), other)))
+    between = _cells(docs, rooted.join(parts, "family").withColumn("cells", cells), words)
+    return inside.unionByName(_linked(between, near))
 
 
 def similarity_components(docs: DataFrame, words: int = 3, near: int = NEAR) -> DataFrame:
@@ -254,14 +271,14 @@ def similarity_components(docs: DataFrame, words: int = 3, near: int = NEAR) ->
     repeat a ``doc_id`` are separate texts. A row without ``doc_id`` is linked only
     through equal sets. Other columns are not read. Shingles, sets and parts are known by 64-bit hashes.
     """
-    sets = stored(_sets(docs, words, near), "sets")
+    sets = stored(_sets(docs, words), "sets")
     root = components(links(docs, sets, words, near)).withColumnRenamed("node", "class")
     first = sets.where("n_shingles > 0").groupBy("class").agg(F.min("doc_id").alias("first"))
     rooted = first.join(root, "class", "left").withColumn("root", F.coalesce("root", "class"))
     least = rooted.groupBy("root").agg(F.min("first").alias("least"))
     named = rooted.join(least, "root").select("class", "least")
     component = F.when(F.col("n_shingles") > 0, F.col("least")).otherwise(F.col("doc_id"))
-    return sets.drop("keys").join(named, "class", "left").select(
+    return sets.join(named, "class", "left").select(
         "doc_id", "n_shingles", component.alias("component_id")
     )
 

@@ -24,11 +24,13 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     """Writes ``df`` to the shared folder and reads it back.
 
     Later steps then start from files that outlive any executor, and a value that
-    depends on the order of arrival is fixed once.
+    depends on the order of arrival is fixed once. Executors delete the shuffle files
+    of the steps before when the driver collects its garbage, which is asked for here.
     """
-    path = run_dir(df.sparkSession, label)
+    spark, schema, path = df.sparkSession, df.schema, run_dir(df.sparkSession, label)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark.sparkContext._jvm.System.gc()
+    return spark.read.schema(schema).parquet(path)
 
 
 def keyed_text(docs: DataFrame, *more: str) -> DataFrame:
