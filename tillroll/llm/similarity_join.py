@@ -22,7 +22,7 @@ from tillroll.llm.components import components
 from tillroll.llm.tables import keyed_text, slices, stored, table
 
 NEAR = 90  # least percentage of the union that two linked sets share
-_SPARE = 3  # parts beyond the differences, so that empty parts can be left out
+_SPARE = 0.3  # parts beyond the differences, by difference, so that small parts can be left out
 _BLOCK = 1_000_000  # shingles that one block of the product holds
 _BRIDGES = 64  # sets of a large family that all its blocks share
 _KEEP_WORDS = 500_000  # words whose hashes one worker remembers before it starts anew
@@ -72,12 +72,19 @@ def _levels(near: int) -> tuple[np.ndarray, np.ndarray]:
         sizes.append(max(sizes[-1] + 1, sizes[-1] * 3 // 2))
     union = [(size - 1) * 100 // near for size in sizes[1:]]
     differences = np.array([u - -(-near * u // 100) for u in union])
-    return np.array(sizes), np.where(differences > 0, differences + 1 + _SPARE, 0)
+    return np.array(sizes), np.where(differences > 0, differences + 2 + (_SPARE * differences).astype(int), 0)
 
 
 def part_keys(hashes: np.ndarray, near: int) -> np.ndarray:
-    """Keys of a set's parts: two sets that are linked but differ have a key in common."""
+    """Keys of a set's parts: two sets that are linked but differ have a key in common.
+
+    A set with at most ``d`` differences to any linked one shares one of any ``d + 1``
+    parts. So only its ``d + 1`` largest parts, and those of equal size, get a key. Of two linked
+    sets, the one with the higher bar shares a part that passes both.
+    """
     sizes, parts = _levels(near)
+    union = len(hashes) * 100 // near
+    differences = union - -(-near * union // 100)
     own = int(np.searchsorted(sizes, len(hashes), "right")) - 1
     levels = [own] if own >= 0 else []
     if own > 0 and -(-near * len(hashes) // 100) < sizes[own]:
@@ -92,8 +99,8 @@ def part_keys(hashes: np.ndarray, near: int) -> np.ndarray:
         bounds = np.append(np.searchsorted(hashes, edges), len(hashes))
         key = sums[bounds[1:]] - sums[bounds[:-1]]
         key = _mixed(key + _mixed(np.arange(count, dtype=np.uint64) + np.uint64(level << 40) + _ODD[2]))
-        filled = bounds[1:] > bounds[:-1]
-        keys.append(key[filled] if count - filled.sum() <= _SPARE else key)
+        members = np.diff(bounds)
+        keys.append(key[members >= np.sort(members)[-1 - differences]] if differences < count else key)
     return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
 
 
