@@ -29,7 +29,7 @@ LISTED = 100_000  # most frequent words whose counts every task knows
 _SIZE = 16  # learned classes, and also the size of the state and of the windows
 _WORDS = 32  # words in a learned class
 _RARE = 32  # classes of all other words
-_LANES = 128
+_LANES = 256
 _ROUNDS = (0, 1)  # shares of the training texts: an eighth, then the rest
 _HELD_OUT = 2  # remainder of crc32(doc_id) mod 7 that training leaves out
 
@@ -132,7 +132,10 @@ class Recurrent:
                 flowing = error * keep + np.hstack([*gates, inner * reset]) @ self.recur.T
                 flowing = flowing * ~starts[at + t][:, None]
                 entered.append(np.hstack([*gates, inner]))
-            np.add.at(grads["enter"], before[at : at + len(tape)][::-1].ravel(), np.concatenate(entered))
+            token = before[at : at + len(tape)][::-1].ravel()
+            order = np.argsort(token, kind="stable")
+            used, first = np.unique(token[order], return_index=True)
+            grads["enter"][used] = np.add.reduceat(np.concatenate(entered)[order], first)
             grad = np.concatenate([g.ravel() for g in grads.values()]) / (lanes * len(tape))
             squares += grad**2
             self.flat -= 0.05 * grad / (np.sqrt(squares) + 1e-6)
@@ -146,10 +149,13 @@ class Recurrent:
         for at in range(0, int(lengths.max(initial=0)), 4 * _SIZE):
             states, tokens, owners = [], [], []
             part = [texts[i][at : at + 4 * _SIZE] for i in order[: int((lengths > at).sum())]]
-            for t in range(len(part[0])):
-                active = int((lengths > at + t).sum())
+            window = np.zeros((len(part[0]), len(part)), int)
+            for i, ids in enumerate(part):
+                window[: len(ids), i] = ids
+            for t, token in enumerate(window):
+                active = int(np.searchsorted(-lengths, -(at + t)))
                 state, _ = self.step(state[:active], last[:active])
-                last = np.fromiter((p[t] for p in part[:active]), int, active)
+                last = token[:active]
                 states.append(state)
                 tokens.append(last)
                 owners.append(np.arange(active))
