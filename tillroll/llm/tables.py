@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -10,13 +11,22 @@ from pyspark.sql import functions as F
 
 from tillroll.workspace import run_dir
 
+_HOME = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+
 # Bytes that separate words: space, tab, line feed, vertical tab, form feed, carriage return.
 # bytes.split() without arguments splits at exactly these.
 SPACES = " \t\n\x0b\x0c\r"
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """The Parquet table ``name`` of the folder ``root``."""
+    """The Parquet table ``name`` of the folder ``root``.
+
+    Python workers are also told where the driver found this package, so that a
+    checkout works without being installed.
+    """
+    known = spark.sparkContext.environment
+    if _HOME not in known.get("PYTHONPATH", "").split(os.pathsep):
+        known["PYTHONPATH"] = os.pathsep.join(filter(None, [known.get("PYTHONPATH"), _HOME]))
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
