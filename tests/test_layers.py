@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillroll.plans import contracts as C
-from tillroll.plans import layers
+from tillroll.plans import layers, quality, silver
 from tillroll.sources.csv import COMPATIBLE, LOSSLESS, read_csv
 from tillroll.sources.landing import FileTiers, LayerError, land_table, rows_differing, run_each
 
@@ -31,7 +31,7 @@ def test_landing_writes_tiered_file_count(spark, tmp_path):
 def test_lossless_csv_round_trip(spark, tmp_path):
     # Made-up text values chosen to break naive CSV: padding, quotes, commas, line breaks, accents.
     rows = [(1, None), (2, ""), (3, "  padded  "), (4, 'say "hi", twice'), (5, "line one\nline two"),
-            (6, "Zoë Ågren"), (7, "\\N?"), (8, " ")]
+            (6, "Zoë Ågren"), (7, "\\N"), (8, " ")]
     df = spark.createDataFrame(rows, "id bigint, s string")
     path = str(tmp_path / "lossless")
     land_table(df, "t", path, fmt=LOSSLESS)
@@ -127,3 +127,48 @@ def test_capped_tables_are_written_as_at_most_three_files(spark, data_dir):
     df = silver.silver_catalog_sales(spark, os.path.join(data_dir, "sf0.01"))
     files = {f for f in df.inputFiles()}
     assert 1 <= len(files) <= 3
+
+
+def test_lossless_files_are_split_and_reserved_text_fails(spark, tmp_path):
+    df = spark.range(200_000).selectExpr("id", "concat('line\n', id) as text")
+    land_table(df, "t", str(tmp_path / "t"), fmt=LOSSLESS)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    try:
+        back = read_csv(spark, str(tmp_path / "t"), LOSSLESS, schema=df.schema)
+        assert back.rdd.getNumPartitions() > 1 and back.count() == 200_000
+        assert back.exceptAll(df).isEmpty()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    with pytest.raises(Exception, match="reserves"):
+        land_table(spark.createDataFrame([("a\x1eb",)], "text string"), "u", str(tmp_path / "u"), fmt=LOSSLESS)
+
+
+def test_padding_survives_the_default_dialect(spark, tmp_path):
+    land_table(spark.createDataFrame([(" 37 ",)], "q string"), "t", str(tmp_path / "t"))
+    assert read_csv(spark, str(tmp_path / "t")).first().q == " 37 "
+
+
+def test_gold_without_silver_fails_and_leaves_extracts_alone(spark, tmp_path):
+    earlier = tmp_path / "gold" / "sales"
+    spark.range(3).write.csv(str(earlier))
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        layers.gold_layer(spark, str(tmp_path))
+    assert spark.read.csv(str(earlier)).count() == 3
+
+
+def test_a_redelivery_without_a_column_fails(spark, data_dir, tmp_path):
+    path = str(tmp_path / "store_sales.parquet")
+    raw = spark.read.parquet(f"{data_dir}/sf0.001/store_sales.parquet")
+    raw.write.parquet(path)
+    assert silver.silver_store_sales(spark, str(tmp_path)).count() > 0
+    raw.drop("ss_quantity").write.mode("overwrite").parquet(path)
+    with pytest.raises(Exception, match="ss_quantity"):
+        silver.silver_store_sales(spark, str(tmp_path)).count()
+
+
+def test_an_empty_fact_still_reports_its_keys(spark):
+    facts = {"web_returns": spark.createDataFrame([], "wr_item_sk bigint, wr_returned_date_sk bigint")}
+    items = {"item": spark.createDataFrame([(1,)], "i_item_sk bigint"), "date_dim": spark.createDataFrame([(1,)], "d_date_sk bigint")}
+    rows = quality.orphan_keys(facts, items).collect()
+    assert {(r.column_name, r.rows_checked, r.orphan_rows, r.orphan_keys) for r in rows} == {
+        ("wr_item_sk", 0, 0, 0), ("wr_returned_date_sk", 0, 0, 0)}

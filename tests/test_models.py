@@ -54,7 +54,7 @@ def test_return_model_is_calibrated_on_held_out_lines(spark, data_dir):
         WITH s AS ({reference_sql('silver_store_sales')}), r AS ({reference_sql('silver_store_returns')})
         SELECT COUNT(*), COUNT(*) FILTER (WHERE EXISTS (
           SELECT 1 FROM r WHERE r.sr_ticket_number = s.ss_ticket_number AND r.sr_item_sk = s.ss_item_sk))
-        FROM s WHERE ss_ticket_number IS NOT NULL""").fetchone()
+        FROM s""").fetchone()
     assert scored.count() == counts[0]
     assert scored.agg(F.sum("returned")).first()[0] == counts[1]
     holdout = scored.where(F.col("split") == "holdout").select("returned", "return_probability").collect()

@@ -41,11 +41,14 @@ def test_reports_use_no_python_udfs(spark, data_dir):
         assert "PythonUDF" not in plan and "EvalPython" not in plan, fn.__name__
 
 
-def test_gold_broadcasts_bounded_dimensions(spark, data_dir):
-    plan = plan_of(extracts.gold_sales(spark, os.path.join(data_dir, "sf0.001")))
-    # Five roles of the fact, plus the household dimension's own join to its income band.
-    assert plan.count("BroadcastHashJoin") == 6
-    assert "SortMergeJoin" not in plan
+def test_gold_broadcasts_dimensions_only_under_the_byte_limit(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    assert "BroadcastHashJoin" in plan_of(extracts.gold_sales(spark, root))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100")
+    try:
+        assert "BroadcastHashJoin" not in plan_of(extracts.gold_sales(spark, root))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
 def test_results_do_not_depend_on_input_partitioning(spark, data_dir):

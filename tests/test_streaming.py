@@ -81,3 +81,25 @@ def test_watermark_finalizes_days_and_drops_late_rows(spark, tmp_path):
                                    str(tmp_path / "checkpoint"), max_files_per_trigger=1).collect()
     first_day = dt.date(1970, 1, 1) + dt.timedelta(days=10_000)
     assert [(r.sale_date, r.lines, r.quantity, r.net_paid) for r in out] == [(first_day, 2, 2, Decimal("20.00"))]
+
+
+def test_tables_stored_as_folders_stream_like_files(spark, data_dir, tmp_path):
+    from tillroll.plans import silver
+    from tillroll.streaming import runs
+
+    raw = spark.read.parquet(f"{data_dir}/sf0.001/store_sales.parquet")
+    raw.repartition(3).write.parquet(str(tmp_path / "store_sales.parquet"))
+    streamed = runs.stream_silver_store_sales(spark, str(tmp_path))
+    batch = silver.silver_store_sales(spark, str(tmp_path))
+    assert streamed.count() == batch.count() > 0 and streamed.exceptAll(batch).isEmpty()
+
+
+def test_window_dates_do_not_depend_on_the_time_zone(spark):
+    from tillroll.streaming.windowed import sale_time
+
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        frame = spark.createDataFrame([("2440589",)], "k string").select(F.unix_seconds(sale_time("k")).alias("s"))
+        assert frame.first().s == 86400
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -1,9 +1,9 @@
 """Joins: dimension enrichment and side-by-side channel totals.
 
-Broadcasts happen only behind a row-count check that reads at most
-``max_rows + 1`` rows, so the check itself stays cheap on a large table;
-above the bound the join is left to a shuffle join, where adaptive execution
-splits skewed partitions. Side-by-side totals are a single union plus
+Dimensions carry their whole width, so enrichment gives no hint: Spark broadcasts
+one only when its size in bytes is under the session's limit, and adaptive execution
+splits skewed partitions of the shuffle join otherwise. Narrow projections of a
+few short columns may be broadcast behind a row-count check. Side-by-side totals are a single union plus
 aggregation instead of a join, so each side is shuffled once, pre-aggregated
 map-side, and a hot key collapses before it crosses the network.
 """
@@ -15,8 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Rows up to which a dimension is broadcast. Dimensions are narrow, so this
-# keeps a broadcast well under a few hundred megabytes.
+# Rows up to which a projection of a few short columns is broadcast.
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
@@ -37,8 +36,6 @@ def enrich(
     fk: str,
     pk: str,
     prefix: str = "",
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-    known_rows: int | None = None,
 ) -> DataFrame:
     """Left join a dimension that is unique on ``pk``, adding its non-key columns.
 
@@ -47,7 +44,6 @@ def enrich(
     attrs = [c for c in dim.columns if c != pk]
     key = "__dim_key"
     side = dim.select(F.col(pk).alias(key), *[F.col(c).alias(prefix + c) for c in attrs])
-    side = bounded_broadcast(side, max_broadcast_rows, known_rows)
     joined = fact.join(side, fact[fk] == side[key], "left")
     return joined.drop(key)
 

@@ -24,7 +24,7 @@ from tillroll.plans import contracts as C
 from tillroll.plans.reports import latest_customers
 from tillroll.plans.silver import silver_frame
 from tillroll.sources.tables import row_counts
-from tillroll.streaming.windowed import sale_time
+from tillroll.streaming.windowed import sale_day
 from tillroll.workspace import run_dir
 
 NUMERIC_FEATURES = (
@@ -40,8 +40,12 @@ def _ratio(a: str, b: str) -> F.Column:
 
 def labeled_lines(sales: DataFrame, returns: DataFrame, items: DataFrame, customers: DataFrame,
                   item_rows: int | None = None, customer_rows: int | None = None) -> DataFrame:
-    """Sales lines with a ticket number, their features, the returned label and the split."""
-    lines = sales.where(F.col("ss_ticket_number").isNotNull())
+    """Every sales line with its features, the returned label and the split.
+
+    Without a ticket number a line can't be matched to a return: it has no label and
+    takes no part in training, but is scored like the others.
+    """
+    matched = F.col("ss_ticket_number").isNotNull()
     returned = returns.where(F.col("sr_ticket_number").isNotNull()).select(
         F.col("sr_ticket_number").alias("ss_ticket_number"), F.col("sr_item_sk").alias("ss_item_sk"),
         F.lit(1.0).alias("label"),
@@ -56,16 +60,17 @@ def labeled_lines(sales: DataFrame, returns: DataFrame, items: DataFrame, custom
         F.coalesce(F.year("DOB").cast("double"), F.lit(0.0)).alias("birth_year"),
         F.lit(1.0).alias("customer_known"),
     ), known_rows=customer_rows)
-    day = sale_time("ss_sold_date_sk")
+    day = sale_day("ss_sold_date_sk")
     out = (
-        lines.join(returned, ["ss_ticket_number", "ss_item_sk"], "left")
+        sales.join(returned, ["ss_ticket_number", "ss_item_sk"], "left")
         .join(item_side, "ss_item_sk", "left")
         .join(customer_side, "ss_customer_sk", "left")
     )
     return out.select(
         F.col("ss_ticket_number").alias("ticket_number"), F.col("ss_item_sk").alias("item_sk"),
-        F.coalesce("label", F.lit(0.0)).alias("label"),
-        F.when(F.abs(F.xxhash64("ss_ticket_number")) % HOLDOUT_BUCKETS == 0, "holdout").otherwise("train").alias("split"),
+        F.when(matched, F.coalesce("label", F.lit(0.0))).alias("label"),
+        F.when(~matched, "unlabelled")
+        .when(F.abs(F.xxhash64("ss_ticket_number")) % HOLDOUT_BUCKETS == 0, "holdout").otherwise("train").alias("split"),
         F.col("ss_quantity").cast("double").alias("quantity"),
         F.col("ss_sales_price").cast("double").alias("sales_price"),
         F.col("ss_list_price").cast("double").alias("list_price"),

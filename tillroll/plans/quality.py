@@ -72,6 +72,11 @@ def orphan_keys(facts: dict[str, DataFrame], dimensions: dict[str, DataFrame]) -
             .agg(F.count(F.lit(1)).alias("rows"))
             .select(F.lit(table).alias("table_name"), "*")
         )
+        # A column whose table is empty still gets its row.
+        per_key.append(df.sparkSession.createDataFrame(
+            [(table, c, d, None, 0) for c, d in checks],
+            "table_name string, column_name string, dimension string, key bigint, rows bigint",
+        ))
     keys = _union_all(per_key)
     known = _union_all([
         dimensions[name].select(F.lit(name).alias("dimension"), F.col(pk).cast("bigint").alias("key"))

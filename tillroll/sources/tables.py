@@ -2,17 +2,8 @@
 
 from __future__ import annotations
 
-from threading import Lock
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-# Schemas of raw tables already read, by path. Raw extracts are immutable once
-# delivered, so later reads pass the schema and skip Spark's footer-reading job.
-_SCHEMAS: dict[str, StructType] = {}
-_LOCK = Lock()
-
 
 def table_path(root: str, name: str) -> str:
     """Where table ``name`` lives under ``root``: a Parquet file or folder named ``<name>.parquet``."""
@@ -21,15 +12,21 @@ def table_path(root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one raw table with all its columns; Catalyst prunes what a query does not use."""
-    path = table_path(root, name)
-    with _LOCK:
-        schema = _SCHEMAS.get(path)
-    if schema is not None:
-        return spark.read.schema(schema).parquet(path)
-    df = spark.read.parquet(path)
-    with _LOCK:
-        _SCHEMAS[path] = df.schema
-    return df
+    return spark.read.parquet(table_path(root, name))
+
+
+def arrivals(spark: SparkSession, root: str, name: str) -> tuple[str, str | None]:
+    """Where a stream finds the files of table ``name``: a folder, and a file name pattern.
+
+    A table stored as a folder is its own source. Spark streams only folders, so a
+    single file is found by name in the folder that holds it.
+    """
+    context = spark.sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path(table_path(root, name))
+    files = path.getFileSystem(context._jsc.hadoopConfiguration())
+    if files.getFileStatus(path).isDirectory():
+        return table_path(root, name), None
+    return root, f"{name}.parquet"
 
 
 def row_counts(spark: SparkSession, root: str, names: list[str]) -> dict[str, int]:

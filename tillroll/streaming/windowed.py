@@ -25,10 +25,18 @@ EPOCH_JULIAN_DAY = 2440588
 DAILY_SCHEMA = "store_sk string, sale_date date, lines bigint, quantity bigint, net_paid decimal(38,2)"
 
 
+def _day(days: F.Column) -> F.Column:
+    return F.date_add(F.lit("1970-01-01").cast("date"), days.cast("int"))
+
+
+def sale_day(date_key: str) -> F.Column:
+    """The day a Julian date key names."""
+    return _day(key_number(date_key) - F.lit(EPOCH_JULIAN_DAY))
+
+
 def sale_time(date_key: str) -> F.Column:
-    """Midnight (UTC) of the day a Julian date key names."""
-    days = key_number(date_key) - F.lit(EPOCH_JULIAN_DAY)
-    return F.date_add(F.lit("1970-01-01").cast("date"), days.cast("int")).cast("timestamp")
+    """Midnight in UTC of the day a Julian date key names, whatever the session's time zone."""
+    return F.timestamp_seconds(F.unix_date(sale_day(date_key)).cast("bigint") * 86400)
 
 
 def daily_store_sales(kept: DataFrame, lateness: str = "30 days") -> DataFrame:
@@ -44,7 +52,7 @@ def daily_store_sales(kept: DataFrame, lateness: str = "30 days") -> DataFrame:
         F.sum("ss_quantity").cast("bigint").alias("quantity"),
         F.sum("ss_net_paid").cast("decimal(38,2)").alias("net_paid"),
     )
-    return daily.select("store_sk", F.to_date(F.col("window.start")).alias("sale_date"), "lines", "quantity", "net_paid")
+    return daily.select("store_sk", _day(F.unix_seconds("window.start") / 86400).alias("sale_date"), "lines", "quantity", "net_paid")
 
 
 def start_windowed_daily_sales(
