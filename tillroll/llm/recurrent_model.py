@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.tables import keyed_text, slices, stored, table
 
 END = b"\n"  # the end of a text as a token; no word contains it
-LISTED = 100_000  # most frequent words whose counts every task knows
+LISTED = 100_000  # at most so many frequent words have counts that every task knows
 _SIZE = 16  # learned classes, and also the size of the state and of the windows
 _WORDS = 32  # words in a learned class
 _RARE = 32  # classes of all other words
@@ -47,6 +47,15 @@ def _log_softmax(x: np.ndarray) -> np.ndarray:
     return x - np.log(np.exp(x).sum(-1, keepdims=True))
 
 
+def _picked(x: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Softmax over each row of ``x``: the natural log of the value in column ``at``, and all values."""
+    np.clip(x, -80, 80, out=x)  # no row's sum can overflow or vanish
+    logs = x[np.arange(len(at)), at]
+    np.exp(x, out=x)
+    sums = x @ np.ones(x.shape[1], x.dtype)
+    return logs - np.log(sums), x / sums[:, None]
+
+
 class Recurrent:
     """The network. Tokens below ``_SIZE * _WORDS`` are frequent words; the rest are classes of rare ones."""
 
@@ -85,22 +94,20 @@ class Recurrent:
         """Natural log probability of each token; with ``grads``, the loss's gradient by state instead."""
         word = token < _SIZE * _WORDS
         group = np.where(word, token // _WORDS, token - _SIZE * (_WORDS - 1))
-        logs, rows = _log_softmax(states @ self.to_class + self.class_bias), np.arange(len(token))
-        out = logs[rows, group]
+        out, error = _picked(states @ self.to_class + self.class_bias, group)
         if grads is not None:
-            error = np.exp(logs)
-            error[rows, group] -= 1
+            error[np.arange(len(token)), group] -= 1
             grads["to_class"], grads["class_bias"] = states.T @ error, error.sum(0)
             back = error @ self.to_class.T
-        for c in np.unique(group[word]):
-            here = np.flatnonzero(word & (group == c))
-            logs = _log_softmax(states[here] @ self.to_word[c] + self.word_bias[c])
-            inner, rows = token[here] % _WORDS, np.arange(len(here))
-            out[here] += logs[rows, inner]
+        order = np.argsort(np.where(word, group, _SIZE).astype(np.int8), kind="stable")
+        ends = np.cumsum(np.bincount(group[word], minlength=_SIZE))
+        for c, here in enumerate(np.split(order, ends)[:_SIZE]):
+            inner, near = token[here] % _WORDS, states[here]
+            logs, error = _picked(near @ self.to_word[c] + self.word_bias[c], inner)
+            out[here] += logs
             if grads is not None:
-                error = np.exp(logs)
-                error[rows, inner] -= 1
-                grads["to_word"][c], grads["word_bias"][c] = states[here].T @ error, error.sum(0)
+                error[np.arange(len(here)), inner] -= 1
+                grads["to_word"][c], grads["word_bias"][c] = near.T @ error, error.sum(0)
                 back[here] += error @ self.to_word[c].T
         return out if grads is None else back
 
@@ -166,11 +173,18 @@ class Recurrent:
         return out
 
 
-class _Tokens(dict):
-    """Network token by word: listed frequent words, else a class by the first letters."""
+class _Places(dict):
+    """Number by word; words without one get the number of a class by their first letters, from ``after`` on."""
+
+    def __init__(self, places: dict[bytes, int], after: int) -> None:
+        super().__init__(places)
+        self.after = after
 
     def __missing__(self, word: bytes) -> int:
-        return _SIZE * _WORDS + crc32(word[:2]) % _RARE
+        return self.after + crc32(word[:2]) % _RARE
+
+    def find(self, words: list[bytes]) -> np.ndarray:
+        return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
 
 
 def _words(text: bytes) -> list[bytes]:
@@ -200,12 +214,12 @@ def _trained(docs: DataFrame, weights: np.ndarray, tokens: dict, part: int) -> n
     """Weights after one round: each task goes on from ``weights``, and their mean by tokens seen is taken."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, known, seen = Recurrent(weights.copy()), _Tokens(tokens), 0
+        model, known, seen = Recurrent(weights.copy()), _Places(tokens, _SIZE * _WORDS), 0
         squares = np.full(len(model.flat), 1e-6, np.float32)
         for batch in slices(batches):
             pairs = zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist())
             texts = [
-                np.array([known[w] for w in _words(text)])
+                known.find(_words(text))
                 for key, text in pairs
                 if not held_out(key) and (crc32(text[:64]) % 8 > 0) == part
             ]
@@ -223,6 +237,23 @@ def _trained(docs: DataFrame, weights: np.ndarray, tokens: dict, part: int) -> n
     return found.astype(np.float32) if len(found) else weights
 
 
+def _frequent(counts: DataFrame) -> dict[bytes, int]:
+    """Counts of at most ``LISTED`` words, the most frequent first, and of the end.
+
+    A histogram of the counts tells from which count on the words fit, so the driver
+    receives no candidates beside them. Words of more than 64 bytes are left out.
+    """
+    short = counts.where("length(word) <= 64").withColumn("level", F.floor(F.log2("n") * 64))
+    room, lowest = LISTED, float("inf")
+    for row in short.groupBy("level").agg(F.count("*").alias("v")).orderBy(F.desc("level")).collect():
+        room -= row.v
+        if room < 0:
+            break
+        lowest = row.level
+    chosen = short.where((F.col("level") >= lowest) | (F.col("word") == F.lit(bytearray(END)))).select("word", "n").collect()
+    return {bytes(r.word): r.n for r in sorted(chosen, key=lambda r: (-r.n, r.word))}
+
+
 def language_model_scores(docs: DataFrame) -> DataFrame:
     """Per row of ``docs``: log10 probabilities of its whole text, by word counts and by the network.
 
@@ -235,10 +266,7 @@ def language_model_scores(docs: DataFrame) -> DataFrame:
     """
     counts = stored(_counts(docs), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    # Both lists have a fixed length; longer words are looked up like rare ones.
-    listed = {
-        bytes(r.word): r.n for r in counts.where("length(word) <= 64").orderBy(F.desc("n"), "word").limit(LISTED).collect()
-    }
+    listed = _frequent(counts)  # all other words are looked up by a join
     frequent = [END, *[w for w in listed if w != END]][: _SIZE * _WORDS]
     tokens = {w: i for i, w in enumerate(frequent)}
     rare_class = (F.crc32(F.substring("word", 1, 2)) % _RARE).alias("class")
@@ -251,25 +279,31 @@ def language_model_scores(docs: DataFrame) -> DataFrame:
     weights = Recurrent.start(first).flat
     for part in _ROUNDS:
         weights = _trained(docs, weights, tokens, part)
-    shared = docs.sparkSession.sparkContext.broadcast((weights, tokens, {w: log10(n + 1) for w, n in listed.items()}))
+    # Numbers of the listed words, frequent ones first, then of the rare classes; by number: network token and count.
+    places = {w: i for i, w in enumerate(dict.fromkeys([*frequent, *listed]))}
+    token_of = np.append(_Places(tokens, _SIZE * _WORDS).find(list(places)), _SIZE * _WORDS + np.arange(_RARE))
+    count_of = np.array([listed.get(w, 0) for w in places] + [0] * _RARE)
+    shared = docs.sparkSession.sparkContext.broadcast((weights, places, token_of, count_of))
     within = np.append(np.zeros(_SIZE * _WORDS), np.log10(sizes))
     smoothed = log10(total + distinct + 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, tokens, logs = shared.value
-        model, known, at = Recurrent(weights), _Tokens(tokens), TaskContext.get().partitionId() << 40
-        for batch in slices(batches):
+        weights, places, token_of, count_of = shared.value
+        model, known, at = Recurrent(weights), _Places(places, len(places)), TaskContext.get().partitionId() << 40
+        log_of = np.log10(count_of + 1)
+        # Counts of listed words that the network only knows by class.
+        more_of = np.where(token_of < _SIZE * _WORDS, 0, log_of) - within[token_of]
+        # Long texts are scored side by side, so larger slices take less time.
+        for batch in slices(batches, 4096):
             rows, texts = [], []
             for key, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
                 words = _words(text)
-                ids = np.array([known[w] for w in words])
-                texts.append(ids)
-                found = [logs[w] for w in words if w in logs]
-                base = sum(found) - smoothed * len(words)
-                # Counts of listed words that the network only knows by class.
-                score = sum(logs[w] for w in words if w in logs and w not in tokens) - within[ids].sum()
-                others = [w for w in words if w not in logs]
-                rows.append((at, held_out(key), len(words), len(found), base, score, others))
+                found = known.find(words)
+                texts.append(token_of[found])
+                others = [words[i] for i in np.flatnonzero(found >= len(places))]
+                base = log_of[found].sum() - smoothed * len(words)
+                n_known = np.count_nonzero(count_of[found])
+                rows.append((at, held_out(key), len(words), n_known, base, more_of[found].sum(), others))
                 at += 1
             if rows:
                 columns = list(zip(*rows))
