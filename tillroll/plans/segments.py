@@ -20,6 +20,7 @@ from tillroll.plans import contracts as C
 from tillroll.plans.channels import all_sales_lines
 from tillroll.plans.reports import latest_customers
 from tillroll.plans.silver import silver_frame, source_rows
+from tillroll.workspace import run_dir
 
 QUINTILES = [0.2, 0.4, 0.6, 0.8]
 
@@ -94,7 +95,10 @@ def score_customers(measures: DataFrame) -> DataFrame:
 
 def customer_segments(spark: SparkSession, root: str) -> DataFrame:
     """RFM measures, scores and segment per customer who bought in any channel."""
-    measures = customer_measures(all_sales_lines(spark, root))
+    # Written once: the cut points and the scores both read the totals.
+    path = f"{run_dir(spark, 'customer_segments')}/measures"
+    customer_measures(all_sales_lines(spark, root)).write.parquet(path)
+    measures = spark.read.parquet(path)
     customers = latest_customers(silver_frame(spark, root, C.CUSTOMER)).select(
         F.col("c_customer_sk").alias("__sk"), "c_customer_id"
     )
