@@ -13,6 +13,7 @@ from zlib import crc32
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillroll.llm import (
@@ -227,6 +228,17 @@ def test_classifier_on_held_out_documents(spark):
     assert quality_classifier.classify(docs, None).where("good").count() == 120
 
 
+def test_toxic_documents_are_rejected(spark):
+    # The insults and the texts around them are made up for the test.
+    rng = random.Random(12)
+    plain = [" ".join(rng.choice(["the", "house", "stood", "there,", "quiet"]) for _ in range(60)) for _ in range(160)]
+    docs = frame(spark, [f"{t} You {rng.choice(['Nitwit', 'dimwit'])}! {t}" if i % 4 == 1 else f"{t} You friend! {t}" for i, t in enumerate(plain)])
+    labels = spark.createDataFrame([(i, 1, int(i % 4 == 1)) for i in range(100)], "doc_id long, quality int, toxic int")
+    for known in (labels, labels.withColumn("quality", F.lit(None).cast("int"))):
+        got = quality_classifier.classify(docs, quality_classifier.train(docs, known)).collect()
+        assert all(r.good == (r.doc_id % 4 != 1) for r in got if r.doc_id >= 100)
+
+
 def test_language_model_beats_word_counts_on_held_out_texts(spark, monkeypatch):
     monkeypatch.setattr(recurrent_model, "LISTED", 600)
     rng = random.Random(6)

@@ -4,10 +4,14 @@ One logistic model sees what the text is made of, another only the page's metada
 In each round both label documents without a label, and what one is sure of becomes
 training data of the other. Labels that neither model saw calibrate the two scores and
 weigh them against each other.
+
+Well written texts can still be toxic. A third model learns that from labels of its own,
+and from the words that tell toxic texts from others; what it finds is rejected too.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from math import log1p
@@ -19,10 +23,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.llm.tables import slices, table
+from tillroll.llm.tables import slices, stored, table
 
 LABELLED = 20_000  # most labelled documents used for training
 UNLABELLED = 10_000  # most documents without a label that the models may learn from
+WORDS = 256  # words that the toxicity model looks for
+_FEWEST = 3  # labelled documents that such a word is in, at least
 _ROUNDS = 4
 _SURE = 0.95
 _METADATA = ("lang", "source", "n_chars")
@@ -34,6 +40,8 @@ _DIGITS = b"0123456789"
 _MARKS = b".,;:!?'\"()-"
 _SYMBOLS = b"#*$%&|<>=+/\\^~_@[]{}`"
 _SPACES = b" \t\n\x0b\x0c\r"
+# Keeps letters, ASCII ones in lower case, and turns all else into spaces; bytes from 128 on belong to other letters.
+_LETTERS = bytes(c + 32 if c in _UPPER else c if c in _LOWER or c >= 128 else 32 for c in range(256))
 
 
 def text_view(text: bytes) -> list[float]:
@@ -67,6 +75,14 @@ def metadata_view(lang: str | None, source: str | None, n_chars: int | None) ->
     return [*hashed, size, size**2, float(n_chars is None)]
 
 
+def word_view(texts: list[bytes], words: dict[bytes, int]) -> np.ndarray:
+    """By text, which of the numbered ``words`` it contains."""
+    found, known = np.zeros((len(texts), len(words)), np.int8), frozenset(words)
+    for row, text in zip(found, texts):
+        row[[words[w] for w in known.intersection(text.translate(_LETTERS).split())]] = 1
+    return found
+
+
 @dataclass
 class Logistic:
     """A ridge-regularized logistic model on standardized features."""
@@ -114,6 +130,26 @@ class CoTrained:
         return sigmoid(self.combined.logit(views))
 
 
+@dataclass
+class Toxicity:
+    """Tells toxic texts by their words and by what they are made of."""
+
+    words: dict[bytes, int]
+    model: Logistic
+
+    def score(self, texts: list[bytes], text: np.ndarray) -> np.ndarray:
+        """Probability of a toxic text, by row; ``text`` is the text view of ``texts``."""
+        return sigmoid(self.model.logit(np.hstack([text, word_view(texts, self.words)])))
+
+
+@dataclass
+class Classifier:
+    """What decides on a document; a part without labels to learn from is None and rejects nothing."""
+
+    quality: CoTrained | None
+    toxicity: Toxicity | None
+
+
 def cotrain(views: tuple[np.ndarray, np.ndarray], quality: np.ndarray, pool: tuple[np.ndarray, np.ndarray]) -> CoTrained:
     """Trains on labelled ``views`` and the unlabelled ``pool``; every fourth label is kept for calibration."""
     held = np.arange(len(quality)) % 4 == 3
@@ -140,54 +176,100 @@ def _metadata(docs: DataFrame) -> list:
     ]
 
 
-def _views(batch: pa.RecordBatch, text: str) -> tuple[np.ndarray, np.ndarray]:
-    texts = batch.column(text).cast(pa.binary()).to_pylist()
+def _texts(batch: pa.RecordBatch) -> list[bytes]:
+    return [text or b"" for text in batch.column("text").cast(pa.binary()).to_pylist()]
+
+
+def _views(batch: pa.RecordBatch, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     metadata = zip(*(batch.column(f"_{c}").to_pylist() for c in _METADATA))
-    return np.array([text_view(t or b"") for t in texts]), np.array([metadata_view(*m) for m in metadata])
+    return np.array([text_view(t) for t in texts]), np.array([metadata_view(*m) for m in metadata])
 
 
-def train(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED, unlabelled: int = UNLABELLED) -> CoTrained | None:
-    """Models from at most ``labelled`` and ``unlabelled`` documents, chosen by a hash of their id.
+def _telling_words(sample: DataFrame) -> dict[bytes, int]:
+    """The words whose presence depends most on whether a text is toxic, numbered."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = Counter(), Counter()
+        for batch in slices(batches):
+            for text, toxic in zip(_texts(batch), batch.column("toxic").to_pylist()):
+                seen[toxic > 0].update(set(text.translate(_LETTERS).split()))
+        words = list(seen[0] | seen[1])
+        columns = [pa.array([side[w] for w in words], pa.int64()) for side in seen]
+        yield pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), *columns], ["word", "clean", "toxic"])
+
+    known = sample.where("toxic is not null").select("text", "toxic")
+    total = known.agg(F.count_if(F.col("toxic") > 0).alias("toxic"), F.count_if(F.col("toxic") <= 0).alias("clean")).first()
+    counts = known.mapInArrow(count, "word binary, clean bigint, toxic bigint").groupBy("word")
+    counts = counts.agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    # The chi-squared statistic of word and label, without its constant factor.
+    both, rest = F.col("clean") + F.col("toxic"), total.clean + total.toxic - F.col("clean") - F.col("toxic")
+    apart = F.col("toxic").cast("double") * total.clean - F.col("clean").cast("double") * total.toxic
+    strength = apart * apart / (both.cast("double") * F.greatest(rest, F.lit(1)))
+    best = counts.where(both >= _FEWEST).orderBy(strength.desc(), "word").limit(WORDS).collect()
+    return {bytes(row.word): i for i, row in enumerate(best)}
+
+
+def _sample(docs: DataFrame, given: DataFrame, labelled: int) -> DataFrame:
+    """At most ``labelled`` documents with labels, with their text, metadata and labels."""
+    chosen = given.orderBy(F.xxhash64("doc_id"), "doc_id").limit(labelled)
+    # The sample has a fixed size, so its ids fit every executor.
+    return docs.select("doc_id", "text", *_metadata(docs)).join(F.broadcast(chosen), "doc_id")
+def _column(matrix: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())
 
-    None without labels. A document with several labels counts as bad if one says so.
-    """
-    order = F.xxhash64("doc_id")
-    given = labels.where("quality is not null and doc_id is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    chosen = given.orderBy(order, "doc_id").limit(labelled)
-    ids = docs.select("doc_id").where("doc_id is not null").distinct()
-    free = ids.join(given.select("doc_id"), "doc_id", "left_anti").orderBy(order, "doc_id").limit(unlabelled)
-    wanted = chosen.unionByName(free.withColumn("quality", F.lit(None)), allowMissingColumns=True)
+
+def _matrix(column: pa.Array) -> np.ndarray:
+    return column.flatten().to_numpy().reshape(len(column), -1)
+
+
+def _features(rows: DataFrame, words: dict[bytes, int]) -> DataFrame:
+    """The three views of each row's document beside a hash of its ``doc_id``, ``quality`` and ``toxic``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             if batch.num_rows:
-                text, metadata = _views(batch, "text")
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id_hash"), batch.column("quality"), pa.array(list(text)), pa.array(list(metadata))],
-                    ["doc_id_hash", "quality", "text", "metadata"],
-                )
-
-    # Both samples have a fixed size, so their ids fit every executor.
-    rows = (
-        docs.select("doc_id", "text", *_metadata(docs))
-        .join(F.broadcast(wanted), "doc_id")
-        .select(order.alias("doc_id_hash"), F.col("quality").cast("double"), "text", *[f"_{c}" for c in _METADATA])
-        .mapInArrow(run, "doc_id_hash bigint, quality double, text array<double>, metadata array<double>")
-        .toArrow()
-        .sort_by("doc_id_hash")
-    )
+                texts = _texts(batch)
+                views = [_column(view) for view in (*_views(batch, texts), word_view(texts, words))]
+                yield pa.RecordBatch.from_arrays([*batch.columns[:3], *views], [*batch.schema.names[:3], "text", "metadata", "words"])
+
+    columns = "quality double, toxic double, text array<double>, metadata array<double>, words array<tinyint>"
+    kept = rows.select(F.xxhash64("doc_id").alias("doc_id_hash"), "quality", "toxic", "text", *[f"_{c}" for c in _METADATA])
+    return kept.mapInArrow(run, f"doc_id_hash bigint, {columns}")
+
+
+def train(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED, unlabelled: int = UNLABELLED) -> Classifier | None:
+    """Models from at most ``labelled`` and ``unlabelled`` documents, chosen by a hash of their id.
+
+    ``labels`` has ``doc_id``, ``quality`` (1: good, 0: bad) and, where known, ``toxic`` (1 or 0).
+    None without labels. A document with several labels counts as bad or toxic if one says so.
+    """
+    toxic = F.max("toxic") if "toxic" in labels.columns else F.lit(None)
+    given = labels.where("doc_id is not null").groupBy("doc_id")
+    given = given.agg(F.min("quality").cast("double").alias("quality"), toxic.cast("double").alias("toxic"))
+    sample = stored(_sample(docs, given.where("quality is not null or toxic is not null"), labelled), "labelled")
+    words = _telling_words(sample)
+    rows = _features(sample, words).toArrow().sort_by("doc_id_hash").combine_chunks()
     if not rows.num_rows:
         return None
-    quality = rows.column("quality").to_numpy()
-    views = [np.array(rows.column(c).to_pylist()) for c in ("text", "metadata")]
-    known = ~np.isnan(quality)
-    if known.sum() < 8:
-        return None
-    return cotrain(tuple(v[known] for v in views), quality[known], tuple(v[~known] for v in views))
+    quality, toxic = (rows.column(c).to_numpy() for c in ("quality", "toxic"))
+    text, metadata, found = (_matrix(rows.column(c).combine_chunks()) for c in ("text", "metadata", "words"))
+    toxicity = None
+    if (known := ~np.isnan(toxic)).sum() >= 8:
+        toxicity = Toxicity(words, Logistic.fit(np.hstack([text, found])[known], toxic[known]))
+    if (known := ~np.isnan(quality)).sum() < 8:
+        return toxicity and Classifier(None, toxicity)
+
+    order = F.xxhash64("doc_id")
+    ids = docs.select("doc_id").where("doc_id is not null").distinct()
+    free = ids.join(given.where("quality is not null"), "doc_id", "left_anti").orderBy(order, "doc_id").limit(unlabelled)
+    free = free.select("doc_id", F.lit(None).cast("double").alias("quality"), F.lit(None).cast("double").alias("toxic"))
+    pool = _features(docs.select("doc_id", "text", *_metadata(docs)).join(F.broadcast(free), "doc_id"), {}).toArrow()
+    pool = tuple(_matrix(pool.column(c).combine_chunks()) for c in ("text", "metadata"))
+    return Classifier(cotrain((text[known], metadata[known]), quality[known], pool), toxicity)
 
 
-def classify(docs: DataFrame, model: CoTrained | None) -> DataFrame:
-    """``docs`` with ``quality_score`` (0 to 1) and ``good``, whether it is a half or more.
+def classify(docs: DataFrame, model: Classifier | None) -> DataFrame:
+    """``docs`` with ``quality_score`` (0 to 1) and ``good``: whether it is a half or more and the text is not toxic.
 
     Null texts count as empty. Texts without a word score 0. Without a model every
     other text scores 1. All columns are kept; ones with those two names are replaced.
@@ -199,11 +281,15 @@ def classify(docs: DataFrame, model: CoTrained | None) -> DataFrame:
         for batch in slices(batches):
             if not batch.num_rows:
                 continue
-            text, metadata = _views(batch, "text")
-            score = model.score(text, metadata) if model else np.ones(len(text))
+            texts = _texts(batch)
+            text, metadata = _views(batch, texts)
+            score = model.quality.score(text, metadata) if model and model.quality else np.ones(len(text))
             score = np.where(text[:, -1] > 0, 0.0, score)
+            good = score >= 0.5
+            if model and model.toxicity:
+                good &= model.toxicity.score(texts, text) < 0.5
             columns = batch.columns[: len(schema) - 2]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(score), pa.array(score >= 0.5)], schema.names)
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(score), pa.array(good)], schema.names)
 
     return kept.select("*", *_metadata(kept)).mapInArrow(run, schema)
 
