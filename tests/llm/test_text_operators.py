@@ -239,6 +239,17 @@ def test_toxic_documents_are_rejected(spark):
         assert all(r.good == (r.doc_id % 4 != 1) for r in got if r.doc_id >= 100)
 
 
+def test_every_unlabelled_document_takes_part_in_training(spark, monkeypatch):
+    docs = spark.range(12_040).selectExpr("id as doc_id", "repeat('a quiet house ', int(id % 5) + 1) as text")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, quality int")
+    monkeypatch.setattr(quality_classifier, "cotrain", lambda views, quality, pool: pool)
+    pool = quality_classifier.train(docs, labels).quality
+    assert pool.count() == 12_000
+    sums = quality_classifier._summed(pool.repartition(3), lambda views: [v.sum(0) for v in views])
+    one = [quality_classifier.text_view(b"a quiet house " * (n + 1)) for n in range(5)]
+    assert np.allclose(sums[: len(one[0])], 2400 * np.sum(one, 0))
+
+
 def test_language_model_beats_word_counts_on_held_out_texts(spark, monkeypatch):
     monkeypatch.setattr(recurrent_model, "LISTED", 600)
     rng = random.Random(6)

@@ -1,8 +1,8 @@
 """Quality classifier trained on two views of a document that teach each other.
 
 One logistic model sees what the text is made of, another only the page's metadata.
-In each round both label documents without a label, and what one is sure of becomes
-training data of the other. Labels that neither model saw calibrate the two scores and
+In each round both label all documents without a label, and what one is sure of becomes
+training data of the other; Spark sums what that training needs. Labels that neither model saw calibrate the two scores and
 weigh them against each other.
 
 Well written texts can still be toxic. A third model learns that from labels of its own,
@@ -12,8 +12,8 @@ and from the words that tell toxic texts from others; what it finds is rejected
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 from math import log1p
 from zlib import crc32
 
@@ -26,10 +26,10 @@ from pyspark.sql import types as T
 from tillroll.llm.tables import slices, stored, table
 
 LABELLED = 20_000  # most labelled documents used for training
-UNLABELLED = 10_000  # most documents without a label that the models may learn from
 WORDS = 256  # words that the toxicity model looks for
 _FEWEST = 3  # labelled documents that such a word is in, at least
 _ROUNDS = 4
+_STEPS = 25  # of Newton's method, at most
 _SURE = 0.95
 _METADATA = ("lang", "source", "n_chars")
 _BUCKETS = 24  # for the values of each text column of the metadata
@@ -92,21 +92,28 @@ class Logistic:
     weights: np.ndarray
 
     @classmethod
-    def fit(cls, x: np.ndarray, y: np.ndarray, ridge: float = 1.0) -> Logistic:
-        """Newton's method; ``y`` is 0 or 1, and one class alone gives a constant score."""
-        mean, scale = x.mean(0), x.std(0)
-        scale[scale < 1e-9] = 1
-        z = np.column_stack([np.ones(len(x)), (x - mean) / scale])
-        penalty = np.diag([1e-3, *[ridge] * x.shape[1]])
-        weights = np.zeros(z.shape[1])
-        for _ in range(25):
-            p = sigmoid(z @ weights)
-            curve = (z * (p * (1 - p))[:, None]).T @ z + penalty
-            step = np.linalg.solve(curve, z.T @ (y - p) - penalty @ weights)
-            weights += step * min(1.0, 5 / (np.abs(step).max() + 1e-9))
-            if np.abs(step).max() < 1e-6:
+    def fit(cls, x: np.ndarray, y: np.ndarray, mean: np.ndarray | None = None, scale: np.ndarray | None = None) -> Logistic:
+        """``y`` is 0 or 1, and one class alone gives a constant score; mean and scale are those of ``x`` if not given."""
+        mean, scale = x.mean(0) if mean is None else mean, x.std(0) if scale is None else scale
+        model = cls(mean, np.where(scale < 1e-9, 1, scale), np.zeros(x.shape[1] + 1))
+        for _ in range(_STEPS):
+            model, size = model.stepped(model.slopes(x, y))
+            if size < 1e-6:
                 break
-        return cls(mean, scale, weights)
+        return model
+
+    def slopes(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        """Curvature of the log likelihood and, as last column, its gradient: sums over the rows."""
+        z = np.column_stack([np.ones(len(x)), (x - self.mean) / self.scale])
+        p = sigmoid(z @ self.weights)
+        return np.column_stack([(z * (p * (1 - p))[:, None]).T @ z, z.T @ (y - p)])
+
+    def stepped(self, slopes: np.ndarray, ridge: float = 1.0) -> tuple[Logistic, float]:
+        """The model after a step of Newton's method, and the size of the step."""
+        penalty = np.diag([1e-3, *[ridge] * len(self.mean)])
+        step = np.linalg.solve(slopes[:, :-1] + penalty, slopes[:, -1] - penalty @ self.weights)
+        size = float(np.abs(step).max())
+        return replace(self, weights=self.weights + step * min(1.0, 5 / (size + 1e-9))), size
 
     def logit(self, x: np.ndarray) -> np.ndarray:
         return np.clip(((x - self.mean) / self.scale) @ self.weights[1:] + self.weights[0], -30, 30)
@@ -150,25 +157,68 @@ class Classifier:
     toxicity: Toxicity | None
 
 
-def cotrain(views: tuple[np.ndarray, np.ndarray], quality: np.ndarray, pool: tuple[np.ndarray, np.ndarray]) -> CoTrained:
-    """Trains on labelled ``views`` and the unlabelled ``pool``; every fourth label is kept for calibration."""
+def _summed(pool: DataFrame, measure: Callable[[list[np.ndarray]], list[np.ndarray]]) -> np.ndarray | None:
+    """The sum of what ``measure`` makes of the two views, over all of ``pool``; None if that is empty.
+
+    Each task sends one sum, whose size doesn't depend on the number of documents.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = None
+        for batch in batches:
+            if batch.num_rows:
+                part = np.concatenate([x.ravel() for x in measure([_matrix(batch.column(c)) for c in ("text", "metadata")])])
+                total = part if total is None else total + part
+        if total is not None:
+            yield pa.RecordBatch.from_arrays([_column(total[None])], ["total"])
+
+    totals = pool.mapInArrow(run, "total array<double>").toArrow().column("total").combine_chunks()
+    return _matrix(totals).sum(0) if len(totals) else None
+
+
+def cotrain(views: tuple[np.ndarray, np.ndarray], quality: np.ndarray, pool: DataFrame) -> CoTrained:
+    """Trains on labelled ``views`` and all of the unlabelled ``pool``; every fourth label is kept for calibration."""
     held = np.arange(len(quality)) % 4 == 3
-    y = quality[~held]
-    taught = [(np.zeros((0, v.shape[1])), np.zeros(0)) for v in views]
-    for _ in range(_ROUNDS):
-        models = [
-            Logistic.fit(np.vstack([v[~held], x]), np.concatenate([y, labels])) for v, (x, labels) in zip(views, taught)
-        ]
-        if not len(pool[0]):
-            break
-        for teacher, pupil in ((0, 1), (1, 0)):
-            p = sigmoid(models[teacher].logit(pool[teacher]))
-            sure = (p >= _SURE) | (p <= 1 - _SURE)
-            taught[pupil] = pool[pupil][sure], (p[sure] >= 0.5).astype(float)
+    y, known = quality[~held], [v[~held] for v in views]
+
+    def moments(views: list[np.ndarray]) -> list[np.ndarray]:
+        return [np.array([np.full(v.shape[1], len(v)), v.sum(0), (v**2).sum(0)]) for v in views]
+
+    spread = _summed(pool, moments)
+    models = []
+    for v, own, of_pool in zip(known, moments(known), _parts(spread, [(3, v.shape[1]) for v in views])):
+        count, total, squares = own + of_pool
+        mean = total / count
+        models.append(Logistic.fit(v, y, mean, np.sqrt(np.maximum(0, squares / count - mean**2))))
+    for _ in range(_ROUNDS - 1 if spread is not None else 0):
+        teachers = models
+        for _ in range(_STEPS):
+
+            def taught(views: list[np.ndarray], teachers: list = teachers, models: list = models) -> list[np.ndarray]:
+                slopes = []
+                for pupil, teacher in ((0, 1), (1, 0)):
+                    p = sigmoid(teachers[teacher].logit(views[teacher]))
+                    sure = (p >= _SURE) | (p <= 1 - _SURE)
+                    slopes.append(models[pupil].slopes(views[pupil][sure], (p[sure] >= 0.5).astype(float)))
+                return slopes
+
+            shapes = [(len(m.weights), len(m.weights) + 1) for m in models]
+            steps = [m.stepped(m.slopes(v, y) + x) for m, v, x in zip(models, known, _parts(_summed(pool, taught), shapes))]
+            models = [model for model, _ in steps]
+            if max(size for _, size in steps) < 1e-3:
+                break
     logits = np.column_stack([m.logit(v[held]) for m, v in zip(models, views)])
     return CoTrained(*models, Logistic.fit(logits, quality[held]))
 
 
+def _parts(total: np.ndarray | None, shapes: list[tuple[int, int]]) -> list[np.ndarray]:
+    """The matrices of these shapes that ``total`` consists of; zeros if it is None."""
+    if total is None:
+        return [np.zeros(shape) for shape in shapes]
+    ends = np.cumsum([rows * columns for rows, columns in shapes])
+    return [part.reshape(shape) for part, shape in zip(np.split(total, ends[:-1]), shapes)]
+
+
 def _metadata(docs: DataFrame) -> list:
     kinds = {"lang": "string", "source": "string", "n_chars": "bigint"}
     return [
@@ -222,23 +272,23 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy().reshape(len(column), -1)
 
 
-def _features(rows: DataFrame, words: dict[bytes, int]) -> DataFrame:
-    """The three views of each row's document beside a hash of its ``doc_id``, ``quality`` and ``toxic``."""
+def _features(rows: DataFrame, words: dict[bytes, int], *kept: str) -> DataFrame:
+    """The three views of each row's document, after the columns ``kept``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             if batch.num_rows:
                 texts = _texts(batch)
                 views = [_column(view) for view in (*_views(batch, texts), word_view(texts, words))]
-                yield pa.RecordBatch.from_arrays([*batch.columns[:3], *views], [*batch.schema.names[:3], "text", "metadata", "words"])
+                yield pa.RecordBatch.from_arrays([*batch.columns[: len(kept)], *views], [*kept, "text", "metadata", "words"])
 
-    columns = "quality double, toxic double, text array<double>, metadata array<double>, words array<tinyint>"
-    kept = rows.select(F.xxhash64("doc_id").alias("doc_id_hash"), "quality", "toxic", "text", *[f"_{c}" for c in _METADATA])
-    return kept.mapInArrow(run, f"doc_id_hash bigint, {columns}")
+    kinds = [f"{c} {rows.schema[c].dataType.simpleString()}" for c in kept]
+    views = ["text array<double>", "metadata array<double>", "words array<tinyint>"]
+    return rows.select(*kept, "text", *[f"_{c}" for c in _METADATA]).mapInArrow(run, ", ".join([*kinds, *views]))
 
 
-def train(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED, unlabelled: int = UNLABELLED) -> Classifier | None:
-    """Models from at most ``labelled`` and ``unlabelled`` documents, chosen by a hash of their id.
+def train(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED) -> Classifier | None:
+    """Models from at most ``labelled`` documents with labels, chosen by a hash of their id, and all without.
 
     ``labels`` has ``doc_id``, ``quality`` (1: good, 0: bad) and, where known, ``toxic`` (1 or 0).
     None without labels. A document with several labels counts as bad or toxic if one says so.
@@ -248,9 +298,10 @@ def train(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED, unlabell
     given = given.agg(F.min("quality").cast("double").alias("quality"), toxic.cast("double").alias("toxic"))
     sample = stored(_sample(docs, given.where("quality is not null or toxic is not null"), labelled), "labelled")
     words = _telling_words(sample)
-    rows = _features(sample, words).toArrow().sort_by("doc_id_hash").combine_chunks()
+    rows = _features(sample.withColumn("order", F.xxhash64("doc_id")), words, "order", "quality", "toxic").toArrow()
     if not rows.num_rows:
         return None
+    rows = rows.sort_by("order").combine_chunks()
     quality, toxic = (rows.column(c).to_numpy() for c in ("quality", "toxic"))
     text, metadata, found = (_matrix(rows.column(c).combine_chunks()) for c in ("text", "metadata", "words"))
     toxicity = None
@@ -258,14 +309,10 @@ def train(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED, unlabell
         toxicity = Toxicity(words, Logistic.fit(np.hstack([text, found])[known], toxic[known]))
     if (known := ~np.isnan(quality)).sum() < 8:
         return toxicity and Classifier(None, toxicity)
-
-    order = F.xxhash64("doc_id")
-    ids = docs.select("doc_id").where("doc_id is not null").distinct()
-    free = ids.join(given.where("quality is not null"), "doc_id", "left_anti").orderBy(order, "doc_id").limit(unlabelled)
-    free = free.select("doc_id", F.lit(None).cast("double").alias("quality"), F.lit(None).cast("double").alias("toxic"))
-    pool = _features(docs.select("doc_id", "text", *_metadata(docs)).join(F.broadcast(free), "doc_id"), {}).toArrow()
-    pool = tuple(_matrix(pool.column(c).combine_chunks()) for c in ("text", "metadata"))
-    return Classifier(cotrain((text[known], metadata[known]), quality[known], pool), toxicity)
+    # Joined after the features are made, so that no text is shuffled.
+    pool = _features(docs.select("doc_id", "text", *_metadata(docs)), {}, "doc_id")
+    pool = pool.join(given.where("quality is not null").select("doc_id"), "doc_id", "left_anti").select("text", "metadata")
+    return Classifier(cotrain((text[known], metadata[known]), quality[known], stored(pool, "unlabelled")), toxicity)
 
 
 def classify(docs: DataFrame, model: Classifier | None) -> DataFrame:
