@@ -182,7 +182,7 @@ def test_linked_texts_share_a_component(spark, monkeypatch, block, size, near):
 
 def test_packing_is_exact_and_tight(spark, texts):
     tokenizer = Tokenizer.from_file(VOCABULARY)
-    tokenizer.encode_special_tokens = True
+    texts = [*texts, "one text<|endoftext|>and <|endoftext|> another <|endof"]
     rows = packing.pack(frame(spark, texts), VOCABULARY, 64).toPandas().sort_values(["sequence_id", "offset"])
     ends = rows.offset + rows.length
     assert (ends.groupby(rows.sequence_id).shift(1).fillna(0) == rows.offset).all() and ends.max() <= 64

@@ -41,13 +41,13 @@ _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 
 @lru_cache(maxsize=1)
 def encoding(path: str) -> tiktoken.Encoding:
-    """The byte-level tokenizer of a JSON file; its ids are in the order of its merges."""
+    """The byte-level tokenizer of a JSON file, with its special tokens; its ids are in the order of its merges."""
     letters = byte_letters()
     with open(path, encoding="utf-8") as file:
         content = json.load(file)
-    special = {token["content"] for token in content["added_tokens"]}
+    special = {token["content"]: token["id"] for token in content["added_tokens"]}
     ranks = {bytes(letters[c] for c in p): i for p, i in content["model"]["vocab"].items() if p not in special}
-    return tiktoken.Encoding("byte-level", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte-level", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 def _pieces(docs: DataFrame, vocabulary: str, size: int) -> DataFrame:
@@ -59,7 +59,7 @@ def _pieces(docs: DataFrame, vocabulary: str, size: int) -> DataFrame:
         for batch in slices(batches):
             rows = []
             for at, text in enumerate(batch.column("text").to_pylist()):
-                ids = np.append(encode(text.decode("utf-8", "replace"), disallowed_special=()), END_ID).astype("<u4")
+                ids = np.append(encode(text.decode("utf-8", "replace"), allowed_special="all"), END_ID).astype("<u4")
                 first = len(ids) % size or size
                 bounds = [0, *range(first, len(ids) + 1, size)]
                 for piece, (start, end) in enumerate(zip(bounds, bounds[1:])):
@@ -183,11 +183,11 @@ def pack(docs: DataFrame, vocabulary: str, size: int = SEQUENCE_TOKENS) -> DataF
     """Where each piece of each document goes, in sequences of at most ``size`` tokens.
 
     A document is its tokens and an end token (a null or empty text: the end token
-    alone). One that is longer than ``size`` is cut into pieces of ``size``, of which
-    the first may be shorter. Returns ``doc_id, piece, start, length, ids_crc32,
-    sequence_id, offset``; sequences are filled from offset 0 without gaps. Repeated
-    rows are packed one by one, other columns are not read, and an empty table gives
-    an empty result. ``vocabulary`` is a path that every executor can open.
+    alone). The name of a special token in a text is that one token. A document that is
+    longer than ``size`` is cut into pieces of ``size``, of which the first may be shorter.
+    Returns ``doc_id, piece, start, length, ids_crc32, sequence_id, offset``; sequences are
+    filled from offset 0 without gaps. Repeated rows are packed one by one, other columns
+    are not read, and an empty table gives an empty result. ``vocabulary`` is a path that every executor can open.
     """
     pieces = stored(_pieces(docs, vocabulary, size), "pieces")
     by_task = pieces.groupBy("task", "length").agg((F.max("nth") + 1).alias("n"))
