@@ -10,22 +10,19 @@ length and looks every number up in the resulting plan.
 
 from __future__ import annotations
 
-import json
 import os
 from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.llm.byte_tokens import byte_tokenizer
 from tillroll.llm.tables import keyed_text, slices, stored, table
-from tillroll.llm.token_counts import byte_letters
 
 SEQUENCE_TOKENS = 1024
 END_ID = 2
@@ -35,31 +32,17 @@ _FEW = 32  # lengths with fewer pieces are left to best fit
 _COVER = 0.8  # share of each length that the program covers; best fit closes gaps with the rest
 _LONG = 1.6  # power of a length in its price: long pieces first, as short ones fit anywhere
 
-# How the vocabulary's tokenizer splits a text before it merges bytes.
-_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-
-@lru_cache(maxsize=1)
-def encoding(path: str) -> tiktoken.Encoding:
-    """The byte-level tokenizer of a JSON file, with its special tokens; its ids are in the order of its merges."""
-    letters = byte_letters()
-    with open(path, encoding="utf-8") as file:
-        content = json.load(file)
-    special = {token["content"]: token["id"] for token in content["added_tokens"]}
-    ranks = {bytes(letters[c] for c in p): i for p, i in content["model"]["vocab"].items() if p not in special}
-    return tiktoken.Encoding("byte-level", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special)
-
 
 def _pieces(docs: DataFrame, vocabulary: str, size: int) -> DataFrame:
     """The pieces of every document, numbered within their task and length."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoding(vocabulary).encode_to_numpy
+        encode = byte_tokenizer(vocabulary).encode
         task, seen = TaskContext.get().partitionId(), Counter()
         for batch in slices(batches):
             rows = []
             for at, text in enumerate(batch.column("text").to_pylist()):
-                ids = np.append(encode(text.decode("utf-8", "replace"), allowed_special="all"), END_ID).astype("<u4")
+                ids = np.append(encode(text.decode("utf-8", "replace"), special=True), END_ID).astype("<u4")
                 first = len(ids) % size or size
                 bounds = [0, *range(first, len(ids) + 1, size)]
                 for piece, (start, end) in enumerate(zip(bounds, bounds[1:])):
