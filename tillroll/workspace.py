@@ -2,18 +2,22 @@
 
 Outputs go under the shared folder the cluster names in
 ``spark.checkpoint.dir``, so every executor and the driver see them and a lost
-executor's work can be recomputed from them. Each run takes a fresh folder, so
-nothing written earlier is ever removed.
+executor's work can be recomputed from them. Each run takes a fresh folder. Only
+tables that a job wrote on its way to a result are removed, once it is done with them.
 """
 
 from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
+_TEMPORARY: ContextVar[list[str] | None] = ContextVar("temporary", default=None)
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -34,3 +38,37 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder for one run of a job."""
     return f"{shared_dir(spark)}/tillroll/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, label: str, keep: bool = False) -> DataFrame:
+    """Writes ``df`` to the shared folder and reads it back.
+
+    Later steps then start from files that outlive any executor, and a value that
+    depends on the order of arrival is fixed once. Executors delete the shuffle files
+    of the steps before when the driver collects its garbage, which is asked for here.
+    Within :func:`temporary_tables` the table is deleted at the end, unless ``keep`` is set.
+    """
+    spark, schema, path = df.sparkSession, df.schema, run_dir(df.sparkSession, label)
+    temporary = _TEMPORARY.get()
+    if temporary is not None and not keep:
+        temporary.append(path)
+    df.write.parquet(path)
+    spark.sparkContext._jvm.System.gc()
+    return spark.read.schema(schema).parquet(path)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Deletes the tables that :func:`stored` writes within, at the end.
+
+    What is read after that must have been written with ``keep``.
+    """
+    written: list[str] = []
+    token = _TEMPORARY.set(written)
+    try:
+        yield
+    finally:
+        _TEMPORARY.reset(token)
+        for name in written:
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(name)
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
