@@ -172,3 +172,41 @@ def test_an_empty_fact_still_reports_its_keys(spark):
     rows = quality.orphan_keys(facts, items).collect()
     assert {(r.column_name, r.rows_checked, r.orphan_rows, r.orphan_keys) for r in rows} == {
         ("wr_item_sk", 0, 0, 0), ("wr_returned_date_sk", 0, 0, 0)}
+
+
+def _whole_delivery(spark, root):
+    """The delivered tables, and small made-up ones for the six dimensions that the samples lack."""
+    sources = {}
+    for name in C.ALL_SOURCE_TABLES:
+        contract = C.CONTRACT_FOR_SOURCE[name]
+        if os.path.exists(f"{root}/{name}.parquet"):
+            sources[name] = spark.read.parquet(f"{root}/{name}.parquet")
+        else:
+            key, *rest = contract.column_names
+            sources[name] = spark.range(1, 20).selectExpr(f"string(id) as {key}", *[f"concat('{c} ', id) as {c}" for c in rest])
+    return sources
+
+
+def test_every_dimension_reaches_the_extracts_and_a_rerun_changes_nothing(spark, data_dir, tmp_path):
+    target, sources = str(tmp_path / "all"), _whole_delivery(spark, os.path.join(data_dir, "odd"))
+    steps = layers.refresh_everything(spark, sources, target).collect()
+    assert [r.layer for r in steps] == ["land"] * 21 + ["silver"] * 21 + ["gold"] * 6
+    gold = {r.table_name: r for r in steps if r.layer == "gold"}
+    extracts = {n: read_csv(spark, f"{target}/gold/{n}", LOSSLESS) for n in gold}
+    for name, extract in extracts.items():
+        assert len(set(extract.columns)) == gold[name].columns_out and extract.count() == gold[name].rows_in == gold[name].rows_out
+    returned = extracts["catalog_returns"]
+    known = F.col("cr_reason_sk").cast("int").between(1, 19)
+    expected = F.when(known, F.concat(F.lit("r_reason_desc "), "cr_reason_sk"))
+    assert returned.where(~F.col("r_reason_desc").eqNullSafe(expected)).isEmpty() and not returned.where(known).isEmpty()
+    states = {str(r.ca_address_sk): r.ca_state for r in sources["customer_address"].collect()}
+    for row in extracts["web_sales"].collect():
+        assert row.bill_ca_state == states.get(row.ws_bill_addr_sk) and row.ship_ca_state == states.get(row.ws_ship_addr_sk)
+    before = {n: sorted(map(tuple, e.collect()), key=repr) for n, e in extracts.items()}
+    # A run that stops after replacing some of the tables, then the whole run again.
+    layers.land_tables(spark, {"item": sources["item"].limit(3)}, f"{target}/landed")
+    layers.silver_layer(spark, target, ["store"])
+    assert layers.refresh_everything(spark, sources, target).collect() == steps
+    assert {n: sorted(map(tuple, read_csv(spark, f"{target}/gold/{n}", LOSSLESS).collect()), key=repr) for n in gold} == before
+    with pytest.raises(ValueError, match="reason"):
+        layers.refresh_everything(spark, {n: df for n, df in sources.items() if n != "reason"}, target)
