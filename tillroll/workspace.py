@@ -17,7 +17,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
-_TEMPORARY: ContextVar[list[str] | None] = ContextVar("temporary", default=None)
+_TEMPORARY: ContextVar[tuple[list[str], ...]] = ContextVar("temporary", default=())
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -46,12 +46,13 @@ def stored(df: DataFrame, label: str, keep: bool = False) -> DataFrame:
     Later steps then start from files that outlive any executor, and a value that
     depends on the order of arrival is fixed once. Executors delete the shuffle files
     of the steps before when the driver collects its garbage, which is asked for here.
-    Within :func:`temporary_tables` the table is deleted at the end, unless ``keep`` is set.
+    Within :func:`temporary_tables` the table is deleted at the end; with ``keep`` it outlives
+    the innermost such block, and belongs to the one around it, if any.
     """
     spark, schema, path = df.sparkSession, df.schema, run_dir(df.sparkSession, label)
-    temporary = _TEMPORARY.get()
-    if temporary is not None and not keep:
-        temporary.append(path)
+    blocks = _TEMPORARY.get()[: -1 if keep else None]
+    if blocks:
+        blocks[-1].append(path)
     df.write.parquet(path)
     spark.sparkContext._jvm.System.gc()
     return spark.read.schema(schema).parquet(path)
@@ -64,7 +65,7 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
     What is read after that must have been written with ``keep``.
     """
     written: list[str] = []
-    token = _TEMPORARY.set(written)
+    token = _TEMPORARY.set((*_TEMPORARY.get(), written))
     try:
         yield
     finally:
