@@ -17,7 +17,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.tables import keyed_text, slices, stored
+from tillroll.llm.tables import keyed_text, slices
+from tillroll.workspace import stored
 
 LABELLED = 20_000  # most labelled findings used for training
 DICTIONARY = 5_000  # most frequent words that count as common

@@ -18,13 +18,16 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.components import components
-from tillroll.llm.tables import keyed_text, slices, stored, table
+from tillroll.operators.components import components
+from tillroll.llm.tables import keyed_text, slices, table
+from tillroll.workspace import stored
 
 NEAR = 90  # least percentage of the union that two linked sets share
 _SPARE = 0.3  # parts beyond the differences, by difference, so that small parts can be left out
 _BLOCK = 1_000_000  # shingles that one block of the product holds
 _BRIDGES = 64  # sets of a large family that all its blocks share
+_SLOTS = 1 << 27  # bits of the map that tells which texts are needed
+_MAP_BITS = 8 * 4096  # bits that Spark gathers in one row of a bitmap
 _KEEP_WORDS = 500_000  # words whose hashes one worker remembers before it starts anew
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
@@ -189,6 +192,31 @@ def _linked(cells: DataFrame, near: int) -> DataFrame:
     return cells.groupBy("family", "block", "part").applyInArrow(run, "a bigint, b bigint")
 
 
+def _likely(docs: DataFrame, placed: DataFrame) -> DataFrame:
+    """The texts whose ``doc_id`` may be among those of ``placed``.
+
+    Ids are looked up in a bitmap of hashes, so that a few texts too many pass, but most
+    others are never shuffled. Its size is fixed; beyond some hundred million ids it lets more pass.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(_SLOTS)) + 1
+    number, position = F.bitmap_bucket_number(slot), F.bitmap_bit_position(slot)
+    maps = placed.groupBy(number.alias("number")).agg(F.bitmap_construct_agg(position).alias("map")).collect()
+    bits = np.zeros((_SLOTS // _MAP_BITS + 1, _MAP_BITS // 8), np.uint8)
+    for row in maps:
+        bits[row.number, :] = np.frombuffer(row.map, np.uint8)
+    shared = docs.sparkSession.sparkContext.broadcast(bits)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at, bit = (batch.column(c).to_numpy() for c in ("number", "position"))
+            marked = shared.value[at, bit // 8] >> (bit % 8) & 1
+            yield batch.select(["doc_id", "text"]).filter(pa.array(marked == 1))
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    texts = keyed_text(docs.where("doc_id is not null").withColumns({"number": number, "position": position}), "number", "position")
+    return texts.mapInArrow(run, f"doc_id {kind}, text binary")
+
+
 def _cells(docs: DataFrame, placed: DataFrame, words: int) -> DataFrame:
     """The sets of ``placed`` classes, each repeated for all its ``cells`` (block and part)."""
 
@@ -202,7 +230,7 @@ def _cells(docs: DataFrame, placed: DataFrame, words: int) -> DataFrame:
             ).filter(pa.array(same, pa.bool_()))
 
     schema = "family bigint, class bigint, probe boolean, cells array<struct<block:bigint,part:bigint>>, set binary"
-    texts = keyed_text(docs).join(placed, "doc_id").select("family", "class", "probe", "cells", "text")
+    texts = _likely(docs, placed).join(placed, "doc_id").select("family", "class", "probe", "cells", "text")
     found = texts.mapInArrow(run, schema)
     return found.select("family", "class", "probe", "set", F.inline("cells"))
 

@@ -1,4 +1,4 @@
-"""Reading the text tables, keeping intermediate results, and exact ASCII text helpers."""
+"""Reading the text tables, and exact ASCII text helpers."""
 
 from __future__ import annotations
 
@@ -9,8 +9,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.workspace import run_dir
-
 _HOME = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 # Bytes that separate words: space, tab, line feed, vertical tab, form feed, carriage return.
@@ -30,19 +28,6 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """Writes ``df`` to the shared folder and reads it back.
-
-    Later steps then start from files that outlive any executor, and a value that
-    depends on the order of arrival is fixed once. Executors delete the shuffle files
-    of the steps before when the driver collects its garbage, which is asked for here.
-    """
-    spark, schema, path = df.sparkSession, df.schema, run_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    spark.sparkContext._jvm.System.gc()
-    return spark.read.schema(schema).parquet(path)
-
-
 def keyed_text(docs: DataFrame, *more: str) -> DataFrame:
     """``doc_id``, the text as UTF-8 bytes (null text: empty) and further columns."""
     text: Column = F.coalesce(F.col("text").cast("binary"), F.lit("").cast("binary")).alias("text")

@@ -13,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.tables import stored, table
+from tillroll.llm.tables import table
+from tillroll.workspace import stored
 
 SCALE = 256  # components are rounded down to multiples of 1 / SCALE
 _CANDIDATES = 100_000  # most rows that one block holds
