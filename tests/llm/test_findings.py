@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from _checks.llm.findings import label
+from tillroll.llm.secret_scan import candidates, label
 
 SECRET = [
     "AKIA" + "QX7" * 5 + "Z",
@@ -22,3 +22,10 @@ def test_labels_by_format(spark):
     assert [got[x] for x in SECRET] == [1] * len(SECRET)
     assert [got[x] for x in HARMLESS] == [0] * len(HARMLESS)
     assert [got[x] for x in OPEN] == [None] * len(OPEN)
+
+
+def test_short_assigned_passwords_are_candidates(spark):
+    texts = ["password = hunter2! now", 'api_key: "pass"', "the secret of the house", "token=\u00e9t\u00e9-42", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {(r.doc_id, r.start, r.found) for r in candidates(docs, []).collect()}
+    assert got == {(0, 11, "hunter2!"), (1, 10, "pass"), (3, 6, "\u00e9t\u00e9-42")}
