@@ -125,6 +125,24 @@ def test_licences(spark):
     assert license_scan.evaluate("GPL-2.0-only WITH Classpath-exception-2.0")[1] == {"gpl"}
     assert license_scan.evaluate("MIT OR GPL-2.0-only AND Unlisted")[0] == 1.0
     assert license_scan.evaluate("(") == (None, set())
+    assert license_scan.evaluate("MIT; and other text") == (1.0, {"mit"})
+    assert license_scan.evaluate("Zlib AND 0BSD */ or GPL") == (1.0, {"zlib", "0bsd"})
+
+
+def test_licence_phrases_equal_a_search_word_by_word(spark):
+    rng = random.Random(17)
+    parts = ["MIT", "License", "Apache", "general", "public", "license,", "permit", "licenses", "É", "mit-license", "7"]
+    texts = [" ".join(rng.choice(parts) for _ in range(rng.randint(0, 40))) for _ in range(150)] + ODD
+    phrases = {("mit", "license"): "mit", ("apache", "license"): "apache", ("general", "public", "license"): "gpl"}
+    expected = {}
+    for doc, text in enumerate(texts):
+        lower = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
+        found = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower)
+        hits = [(i, name) for i in range(len(found)) for p, name in phrases.items() if tuple(found[i : i + len(p)]) == p]
+        ends = (min(hits)[0], max(hits)[0]) if hits else (None, None)
+        expected[doc] = (len(found), len(hits), *ends, ",".join(sorted({name for _, name in hits})))
+    rows = license_scan.license_scan(frame(spark, texts)).collect()
+    assert {r.doc_id: (r.n_words, r.n_base, r.first_word, r.last_word, r.base_labels) for r in rows} == expected
 
 
 @pytest.mark.parametrize("least", [3, 7])

@@ -43,20 +43,38 @@ TAG = "spdx license identifier"
 # How freely each licence lets a text be reused, from 0 (not at all) to 1.
 FREEDOM = {
     "reserved": 0.0,
+    "busl": 0.1,
+    "sspl": 0.1,
     "cc-by-nc": 0.2,
     "cc-by-nd": 0.2,
     "agpl": 0.3,
     "gpl": 0.4,
+    "osl": 0.4,
     "cc-by-sa": 0.5,
+    "eupl": 0.5,
     "lgpl": 0.6,
+    "cddl": 0.7,
+    "epl": 0.7,
     "mpl": 0.7,
+    "artistic": 0.8,
     "cc-by": 0.9,
+    "ofl": 0.9,
+    "0bsd": 1.0,
     "apache": 1.0,
     "bsd": 1.0,
+    "bsl": 1.0,
     "cc0": 1.0,
     "isc": 1.0,
     "mit": 1.0,
+    "ncsa": 1.0,
+    "postgresql": 1.0,
+    "psf": 1.0,
     "public-domain": 1.0,
+    "python": 1.0,
+    "unlicense": 1.0,
+    "wtfpl": 1.0,
+    "x11": 1.0,
+    "zlib": 1.0,
 }
 
 _UNKNOWN = 0.1  # a licence that is named but not listed
@@ -81,8 +99,9 @@ def _postfix(text: str) -> list[str]:
     held: list[str] = []
     best: list[str] = []
     operand = True  # whether an operand must come next
-    for match in _TOKEN.finditer(text):
-        token, kind = match[1], match[1].lower()
+    end = 0
+    while match := _TOKEN.match(text, end):
+        token, kind, end = match[1], match[1].lower(), match.end()
         if operand and kind not in _BINDS and token != ")":
             if token == "(":
                 held.append(token)
