@@ -12,7 +12,7 @@ import duckdb
 TABLES = (
     "store_sales", "store_returns", "web_sales", "web_returns", "catalog_sales", "catalog_returns",
     "customer_dim", "item", "date_dim", "store", "household_demographics", "income_band",
-    "nation", "region", "supplier", "customer", "part", "orders", "lineitem",
+    "customer_address", "customer_demographics", "nation", "region", "supplier", "customer", "part", "orders", "lineitem",
 )
 
 
@@ -25,6 +25,8 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
+    if isinstance(v, list):
+        return tuple(v)
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
