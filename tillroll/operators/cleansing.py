@@ -1,39 +1,20 @@
 """Row and column cleansing operators on DataFrames.
 
-Each operator is lazy and adds only narrow transformations (Project/Filter),
-except :func:`dedup_first`, which shuffles on its keys. Filters are written
-with ``isNotNull`` and plain comparisons so that Catalyst can push them into
-the Parquet scan.
+The fills are narrow projections, though :func:`fill_mean` first aggregates the means;
+:func:`dedup_first` shuffles on its keys. Row rules are part of the table contracts, see
+:mod:`tillroll.operators.standardize`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from decimal import ROUND_HALF_UP, Decimal
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType, FloatType, IntegralType
 
 
-def _all(conditions: Iterable[Column]) -> Column | None:
-    conditions = list(conditions)
-    if not conditions:
-        return None
-    return reduce(lambda a, b: a & b, conditions)
-
-
-def project(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Keep the listed columns, in that order."""
-    return df.select(*columns)
-
-
-def rename(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Rename columns; columns not in the mapping keep their name."""
-    return df.select(*[F.col(c).alias(mapping.get(c, c)) for c in df.columns])
-
-
 def zero_of(df: DataFrame, column: str) -> Column:
     return F.lit(0).cast(df.schema[column].dataType)
 
@@ -100,49 +81,6 @@ def fill_mean(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return fill_values(df, {c: (str(v) if isinstance(v, Decimal) else v) for c, v in means.items()})
 
 
-def required_condition(columns: Sequence[str]) -> Column | None:
-    return _all(F.col(c).isNotNull() for c in columns)
-
-
-def require_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop every row where any listed key is NULL."""
-    cond = required_condition(keys)
-    return df if cond is None else df.where(cond)
-
-
-def non_negative_condition(columns: Sequence[str]) -> Column | None:
-    return _all(F.col(c) >= 0 for c in columns)
-
-
-def require_non_negative(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Keep rows where every listed measure is >= 0 (a NULL measure drops the row)."""
-    cond = non_negative_condition(columns)
-    return df if cond is None else df.where(cond)
-
-
-def require_strict_bounds(df: DataFrame, lower: str, upper: str) -> DataFrame:
-    """Keep rows with lower < upper; equal or NULL bounds are dropped."""
-    return df.where(F.col(lower) < F.col(upper))
-
-
-def date_order_condition(start: str, end: str, open_end: bool = False) -> Column:
-    ordered = F.col(start) <= F.col(end)
-    if open_end:
-        return F.col(start).isNotNull() & (F.col(end).isNull() | ordered)
-    return ordered
-
-
-def require_date_order(df: DataFrame, start: str, end: str, open_end: bool = False) -> DataFrame:
-    """Keep rows with start <= end. A NULL on either side drops the row, unless
-    ``open_end`` is set, in which case a NULL end means the interval is still open."""
-    return df.where(date_order_condition(start, end, open_end))
-
-
-def skip_if_empty(df: DataFrame) -> bool:
-    """True when the input has no rows (reads at most one row)."""
-    return df.isEmpty()
-
-
 def dedup_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column] | None = None) -> DataFrame:
     """Keep one row per key group: the first by ``order``.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.sketches import DEFAULT_LG_K
 from tillroll.operators.cleansing import fill_mean
-from tillroll.operators.standardize import apply_rules, standardize_to_parquet, typed, with_reject_reason
+from tillroll.operators.standardize import apply_rules, parsed_once, standardize_to_parquet, typed, with_reject_reason
 from tillroll.plans import contracts as C
 from tillroll.sources.parquet import write_parquet
 from tillroll.sources.tables import read_table
@@ -187,7 +187,7 @@ def store_sales_rejects(spark: SparkSession, root: str) -> DataFrame:
 def mean_filled(raw: DataFrame, contract=C.STORE_SALES) -> DataFrame:
     """Standardize with each missing measure replaced by its column mean instead of 0."""
     parsed = typed(raw, contract)
-    return apply_rules(fill_mean(parsed, list(contract.fill_zero)), contract)
+    return apply_rules(parsed_once(fill_mean(parsed, list(contract.fill_zero)), contract), contract)
 
 
 def store_sales_mean_fill(spark: SparkSession, root: str) -> DataFrame:
