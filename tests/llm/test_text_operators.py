@@ -298,6 +298,19 @@ def test_training_gradient():
     assert math.isclose(change, 0.01 * back[1, 3], rel_tol=0.1, abs_tol=1e-5)
 
 
+def test_training_uses_every_token():
+    size = recurrent_model._SIZE
+    texts = [np.append(np.full(30, 5), 0) for _ in range(9)] + [np.array([5, 7, 9, 0])]
+    tokens = sum(map(len, texts))
+    lanes = tokens // (4 * size)
+    assert lanes > 1 and tokens % lanes  # so the lanes don't divide the tokens evenly
+    model = recurrent_model.Recurrent.start(np.ones(recurrent_model.Recurrent.shapes["enter"][0]))
+    before = model.enter.copy()
+    model.train(texts, np.full(len(model.flat), 1e-6, np.float32))
+    moved = np.flatnonzero((model.enter != before).any(1))
+    assert moved.tolist() == [0, 5, 7, 9]
+
+
 def test_secrets_are_told_from_other_findings(spark):
     rng = random.Random(9)
     keys = ["KEY" + "".join(rng.choice("ABCDEFGHJK23456789") for _ in range(17)) for _ in range(80)]

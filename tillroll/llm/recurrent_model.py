@@ -119,8 +119,9 @@ class Recurrent:
         starts[np.cumsum([0, *map(len, texts[:-1])])] = True
         before = np.where(starts, 0, np.roll(target, 1))
         lanes = max(1, min(_LANES, len(target) // (4 * _SIZE)))
-        length = len(target) // lanes
-        before, after, starts = (x[: lanes * length].reshape(lanes, length).T for x in (before, target, starts))
+        length = -(-len(target) // lanes)
+        # The last lanes are filled up with the first texts again, so no token is left out.
+        before, after, starts = (np.resize(x, (lanes, length)).T for x in (before, target, starts))
         state = np.zeros((lanes, _SIZE), np.float32)
         for at in range(0, length, _SIZE):
             window, tape, states = range(at, min(length, at + _SIZE)), [], []
@@ -136,10 +137,11 @@ class Recurrent:
                 error = back[t] + flowing
                 inner = error * (1 - keep) * (1 - fresh**2)
                 gates = [error * (old - fresh) * keep * (1 - keep), inner * recurring * reset * (1 - reset)]
-                grads["recur"] += old.T @ np.hstack([*gates, inner * reset])
-                flowing = error * keep + np.hstack([*gates, inner * reset]) @ self.recur.T
-                flowing = flowing * ~starts[at + t][:, None]
-                entered.append(np.hstack([*gates, inner]))
+                through = np.hstack([*gates, inner * reset])
+                grads["recur"] += old.T @ through
+                flowing = (error * keep + through @ self.recur.T) * ~starts[at + t][:, None]
+                through[:, 2 * _SIZE :] = inner
+                entered.append(through)
             token = before[at : at + len(tape)][::-1].ravel()
             order = np.argsort(token, kind="stable")
             used, first = np.unique(token[order], return_index=True)
