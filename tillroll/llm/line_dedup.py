@@ -123,9 +123,9 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
             runs = runs.withColumn("tail", F.col("head"))
         interval = ["n", "head", "tail"]
         first = runs.groupBy(*interval).agg(F.min("order").alias("first"), F.count("*").alias("many"))
-        later.append(
-            runs.join(first.where("many > 1"), interval).where(F.col("order") > F.col("first")).select(*_AT, "start", "n")
-        )
+        # Stored, so that the join is free to split the rows of a very common passage between tasks.
+        first = stored(first.where("many > 1").drop("many"), "first-copies")
+        later.append(runs.join(first, interval).where(F.col("order") > F.col("first")).select(*_AT, "start", "n"))
         size *= 2
         if size <= longest:
             pairs = head.join(
