@@ -3,11 +3,13 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tillroll.operators.standardize import standardize
 from tillroll.plans import contracts as C
 from tillroll.plans import extracts, quality, reports
 from tillroll.plans.silver import silver_frame
+from tillroll.sources.landing import rows_differing
 from tillroll.sources.tables import read_table
 
 
@@ -32,6 +34,23 @@ def test_required_keys_reach_the_scan_and_columns_are_pruned(spark, data_dir):
     assert "ss_sold_time_sk" not in scan and "ss_net_paid_inc_tax" not in scan
 
 
+def test_conditions_on_raw_columns_reach_the_scan(spark, data_dir):
+    root = os.path.join(data_dir, "odd")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "5000")  # plans print only the first pushed filters otherwise
+    try:
+        assert "IsNotNull(ss_ticket_number)" in plan_of(reports.basket_stats_by_store(spark, root))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    sales = silver_frame(spark, root, C.STORE_SALES)
+    low, high = sales.select(F.expr("percentile(bigint(ss_sold_date_sk), array(0.3, 0.6))")).first()[0]
+    days = F.col("ss_sold_date_sk").between(int(low), int(high))
+    some = silver_frame(spark, root, C.STORE_SALES, where=days)
+    assert "GreaterThanOrEqual(ss_sold_date_sk" in plan_of(some)
+    expected = sales.where(F.col("ss_sold_date_sk").cast("bigint").between(int(low), int(high)))
+    assert 0 < some.count() < sales.count()
+    assert rows_differing(expected, some).first().rows_differing == 0
+
+
 def test_reports_use_no_python_udfs(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     for fn in (reports.channel_daily_sales, reports.customer_channel_spend, reports.return_lag_by_channel,

@@ -76,6 +76,10 @@ class TableContract:
     def columns_of(self, kind: str) -> list[str]:
         return [c.name for c in self.columns if c.kind == kind]
 
+    def requiring(self, *columns: str) -> TableContract:
+        """The same contract, which also drops rows where one of ``columns`` is NULL."""
+        return self.with_changes(required=(*self.required, *columns))
+
     def with_changes(self, **changes) -> "TableContract":
         """A copy with some rules changed, e.g. ``open_end=True``."""
         return replace(self, **changes)

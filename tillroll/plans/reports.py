@@ -213,7 +213,7 @@ def ship_delay_by_mode(spark: SparkSession, root: str) -> DataFrame:
 
 def basket_stats_by_store(spark: SparkSession, root: str) -> DataFrame:
     """Per store: baskets (store, ticket), lines per basket and net paid per basket."""
-    lines = silver_frame(spark, root, C.STORE_SALES).where(F.col("ss_ticket_number").isNotNull())
+    lines = silver_frame(spark, root, C.STORE_SALES.requiring("ss_ticket_number"))
     baskets = lines.groupBy("ss_store_sk", "ss_ticket_number").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("ss_net_paid").alias("net_paid")
     )
@@ -231,8 +231,7 @@ def basket_stats_by_store(spark: SparkSession, root: str) -> DataFrame:
 
 def _return_lag(spark: SparkSession, root: str, ch: Channel) -> DataFrame:
     first_sale = (
-        silver_frame(spark, root, ch.sales)
-        .where(F.col(ch.number).isNotNull())
+        silver_frame(spark, root, ch.sales.requiring(ch.number))
         .groupBy(F.col(ch.number).alias("__n"), F.col(ch.item).alias("__i"))
         .agg(F.min(key_number(ch.sold_date)).alias("__first_sold"))
     )
@@ -318,7 +317,7 @@ def frequent_item_pairs(spark: SparkSession, root: str, min_share: float = 0.002
     Every frequent item fills at least ``threshold`` basket lines, so there are
     at most lines / threshold of them: a proven bound for their broadcast.
     """
-    lines = silver_frame(spark, root, C.STORE_SALES).where(F.col("ss_ticket_number").isNotNull())
+    lines = silver_frame(spark, root, C.STORE_SALES.requiring("ss_ticket_number"))
     path = f"{run_dir(spark, 'frequent_item_pairs')}/basket_items"
     lines.select(
         F.col("ss_store_sk").alias("store_sk"), F.col("ss_ticket_number").alias("ticket"),

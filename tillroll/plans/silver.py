@@ -9,7 +9,7 @@ need and share one optimized pipeline with the parse.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillroll.operators.standardize import LoadAudit, standardize, standardize_to_parquet
 from tillroll.plans import contracts as C
@@ -18,9 +18,15 @@ from tillroll.sources.tables import read_table
 from tillroll.workspace import run_dir
 
 
-def silver_frame(spark: SparkSession, root: str, contract: TableContract) -> DataFrame:
-    """The contract applied lazily to the raw table it names."""
-    return standardize(read_table(spark, root, contract.source), contract)
+def silver_frame(spark: SparkSession, root: str, contract: TableContract, where: Column | None = None) -> DataFrame:
+    """The contract applied lazily to the raw table it names, or to its raw rows that satisfy ``where``.
+
+    Filters on the result are evaluated after parsing; ``where`` reaches the scan, which then skips
+    files and row groups without such rows, as for a range of days. It names raw columns, with
+    their raw types, and also decides which rows a deduplicating contract chooses from.
+    """
+    raw = read_table(spark, root, contract.source)
+    return standardize(raw if where is None else raw.where(where), contract)
 
 
 def source_rows(spark: SparkSession, root: str, contract: TableContract) -> int:
