@@ -18,7 +18,7 @@ from tillroll.sources.tables import read_table
 from tillroll.workspace import run_dir
 
 
-def silver_frame(spark: SparkSession, root: str, contract: TableContract, where: Column | None = None) -> DataFrame:
+def silver_frame(spark: SparkSession, root: str, contract: TableContract, where: Column | str | None = None) -> DataFrame:
     """The contract applied lazily to the raw table it names, or to its raw rows that satisfy ``where``.
 
     Filters on the result are evaluated after parsing; ``where`` reaches the scan, which then skips
