@@ -2,6 +2,7 @@
 
 import glob
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -42,6 +43,16 @@ def test_lossless_csv_round_trip(spark, tmp_path):
     assert rows_differing(df, read_csv(spark, lossy, COMPATIBLE, schema=df.schema)).first().rows_differing > 0
 
 
+def test_rows_are_compared_without_shuffling_their_values(spark):
+    table = spark.createDataFrame([(1, None, "a"), (1, "a", None), (2, "b", "b"), (2, "b", "b")], "k int, x string, y string")
+    other = spark.createDataFrame([(1, "a", None), (1, "a", None), (2, "b", "b"), (3, "b", "b")], "k bigint, x string, y string")
+    assert rows_differing(table, table.orderBy("y")).first().rows_differing == 0
+    assert rows_differing(table, other).first().rows_differing == 4
+    plan = rows_differing(table, other)._jdf.queryExecution().executedPlan().toString()
+    shuffled = set(re.findall(r"(\w+)#", " ".join(re.findall(r"hashpartitioning\(.*", plan))))
+    assert shuffled and not shuffled & {"k", "x", "y"}
+
+
 def test_run_each_reports_every_failure():
     def work(name):
         if name.startswith("bad"):
