@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.components import components
 from tillroll.llm.tables import keyed_text, slices, table
-from tillroll.workspace import stored
+from tillroll.workspace import shuffled, stored
 
 NEAR = 90  # least percentage of the union that two linked sets share
 _SPARE = 0.3  # parts beyond the differences, by difference, so that small parts can be left out
@@ -28,7 +28,7 @@ _BLOCK = 1_000_000  # shingles that one block of the product holds
 _BRIDGES = 64  # sets of a large family that all its blocks share
 _SLOTS = 1 << 27  # bits of the map that tells which texts are needed
 _MAP_BITS = 8 * 4096  # bits that Spark gathers in one row of a bitmap
-_KEEP_WORDS = 500_000  # words whose hashes one worker remembers before it starts anew
+_KEEP_WORDS = 100_000  # words whose hashes one worker remembers before it starts anew
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
 
@@ -157,7 +157,8 @@ def _product(classes: np.ndarray, sets: list[np.ndarray], probes: np.ndarray, ne
     """Links that connect what the block's sets link: each probe's row of the incidence times all columns."""
     sizes = np.array([len(s) for s in sets])
     columns, shingle = np.unique(np.concatenate(sets), return_inverse=True)
-    rows = np.repeat(np.arange(len(sets)), sizes)
+    shingle = shingle.astype(np.int32)
+    rows = np.repeat(np.arange(len(sets), dtype=np.int32), sizes)
     by_shingle = np.argsort(shingle, kind="stable")
     postings, ends = rows[by_shingle], np.cumsum(np.bincount(shingle, minlength=len(columns)))
     starts = np.append(0, ends[:-1])
@@ -261,10 +262,10 @@ def links(docs: DataFrame, sets: DataFrame, words: int, near: int) -> DataFrame:
         root.select(F.col("root").alias("doc_id"), F.xxhash64("root").alias("family")).distinct()
     )
     first = sets.groupBy("class").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n"))
-    member = sets.where("n_shingles > 0").join(family, "doc_id").groupBy("class").agg(F.min("family").alias("family"))
-    member = stored(member.join(first, "class"), "families")
+    member = sets.where("n_shingles > 0").join(shuffled(family), "doc_id").groupBy("class").agg(F.min("family").alias("family"))
+    member = stored(member.join(shuffled(first), "class"), "families")
     sizes = member.groupBy("family").agg(F.count("*").alias("members"), _blocks_of(F.sum("n")).alias("blocks"))
-    member = member.join(sizes.where("members > 1"), "family")
+    member = member.join(shuffled(sizes.where("members > 1")), "family")
     # A few sets go to every block of their family and so connect the blocks' large components.
     own = F.when(_share("members", 1) < _BRIDGES, _each("blocks")).otherwise(F.array(_share("blocks", 0)))
     cells = F.transform(own, lambda block: _cell(block, F.lit(0)))
@@ -276,10 +277,10 @@ def links(docs: DataFrame, sets: DataFrame, words: int, near: int) -> DataFrame:
         return inside
     # Between the blocks, only sets outside the family's largest component can add links.
     root = components(inside).withColumnRenamed("node", "class")
-    rooted = large.join(root, "class", "left").withColumn("root", F.coalesce("root", "class"))
+    rooted = large.join(shuffled(root), "class", "left").withColumn("root", F.coalesce("root", "class"))
     counts = rooted.groupBy("family", "root").count()
     largest = counts.groupBy("family").agg(F.max_by("root", F.struct("count", "root")).alias("largest"))
-    rooted = stored(rooted.join(largest, "family").withColumn("probe", F.col("root") != F.col("largest")), "rooted")
+    rooted = stored(rooted.join(shuffled(largest), "family").withColumn("probe", F.col("root") != F.col("largest")), "rooted")
     parts = rooted.where("probe").groupBy("family").agg(_blocks_of(F.sum("n")).alias("parts"))
     part = _share("parts", 2)
     others = F.filter(_each("parts"), lambda other: other != part)
@@ -309,11 +310,11 @@ def similarity_components(docs: DataFrame, words: int = 3, near: int = NEAR) ->
     sets = stored(_sets(docs, words), "sets")
     root = components(links(docs, sets, words, near)).withColumnRenamed("node", "class")
     first = sets.where("n_shingles > 0").groupBy("class").agg(F.min("doc_id").alias("first"))
-    rooted = first.join(root, "class", "left").withColumn("root", F.coalesce("root", "class"))
+    rooted = first.join(shuffled(root), "class", "left").withColumn("root", F.coalesce("root", "class"))
     least = rooted.groupBy("root").agg(F.min("first").alias("least"))
-    named = rooted.join(least, "root").select("class", "least")
+    named = rooted.join(shuffled(least), "root").select("class", "least")
     component = F.when(F.col("n_shingles") > 0, F.col("least")).otherwise(F.col("doc_id"))
-    return sets.join(named, "class", "left").select(
+    return sets.join(shuffled(named), "class", "left").select(
         "doc_id", "n_shingles", component.alias("component_id")
     )
 
